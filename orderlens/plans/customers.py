@@ -210,8 +210,8 @@ def customer_purchase_arrays(enriched: DataFrame) -> DataFrame:
     )
     categories = (
         enriched.filter(F.col("category").isNotNull())
-        .groupBy("customer_id", "category")
-        .agg()
+        .select("customer_id", "category")
+        .distinct()
         .groupBy("customer_id")
         .agg(F.sort_array(F.collect_list("category")).alias("purchased_categories"))
     )

@@ -159,11 +159,15 @@ def _top_items(column: str, k: int):
 
 
 def category_sketch_stats(enriched: DataFrame, top: int = 5) -> DataFrame:
-    """Per category: exact and sketched buyer counts, sketched percentiles, mean, deviation, top products."""
+    """Per category: exact and sketched buyer counts, sketched percentiles, mean, deviation, top products.
+
+    The exact distinct count is its own aggregate over distinct (category,
+    customer) pairs: mixed into the sketch aggregate, Spark's distinct
+    rewrite would carry a sketch buffer per pair instead of per category.
+    """
     pcts = F.percentile_approx("total_amount", list(PERCENTILES), PERCENTILE_ACCURACY)
-    g = enriched.groupBy("category").agg(
+    sketches = enriched.groupBy("category").agg(
         F.count(F.lit(1)).alias("exact_order_count"),
-        F.count_distinct("customer_id").alias("exact_customer_count"),
         F.approx_count_distinct("customer_id", DISTINCT_SKETCH_RSD).alias("approx_customer_count"),
         F.approx_count_distinct("product_id", DISTINCT_SKETCH_RSD).alias("approx_product_count"),
         pcts.alias("_p"),
@@ -171,6 +175,14 @@ def category_sketch_stats(enriched: DataFrame, top: int = 5) -> DataFrame:
         F.stddev_samp("total_amount").alias("stddev_order_value"),
         _top_items("product_id", top).alias("_top"),
     )
+    exact = (
+        enriched.select(F.col("category").alias("_category"), "customer_id")
+        .distinct()
+        .groupBy("_category")
+        .agg(F.count("customer_id").alias("exact_customer_count"))
+    )
+    # Both sides hold one row per category value; null is a category value too.
+    g = sketches.join(exact, sketches["category"].eqNullSafe(exact["_category"]))
     return g.select(
         "category",
         "exact_order_count",

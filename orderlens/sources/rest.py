@@ -14,11 +14,13 @@ from __future__ import annotations
 import base64
 import datetime as dt
 import hashlib
+import sys
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +31,10 @@ RESPONSE_SCHEMA = (
 )
 SAFE_METHODS = {"GET", "HEAD"}
 
+# Ship this module's code with the tasks, so executors need only the standard
+# library, pandas and pyarrow, not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 Transport = Callable[[str, str, dict], tuple[int, str]]
 
 
