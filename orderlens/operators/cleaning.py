@@ -61,33 +61,39 @@ def version_preference() -> Column:
 
     Greatest loaded_at first, then greatest order_date with null lowest,
     then the tie-break columns ascending with nulls last. Spark orders NaN
-    above every number, so a NaN price loses to any real one.
+    above every number, so a NaN price loses to any real one. The struct
+    holds every column except the key, so the winning row can be read back
+    from it (:func:`version_columns`) without carrying a second copy.
     """
     fields = [
-        F.col("loaded_at").isNull(),
-        -F.unix_micros(F.col("loaded_at")),
-        F.col("order_date").isNull(),
-        -F.unix_date(F.col("order_date")),
+        F.col("loaded_at").isNull().alias("loaded_null"),
+        (-F.unix_micros(F.col("loaded_at"))).alias("loaded_neg"),
+        F.col("order_date").isNull().alias("date_null"),
+        (-F.unix_date(F.col("order_date"))).alias("date_neg"),
     ]
     for c in VERSION_TIEBREAK_COLUMNS:
-        fields += [F.col(c).isNull(), F.col(c)]
+        fields += [F.col(c).isNull().alias(f"{c}_null"), F.col(c).alias(c)]
     return F.struct(*fields)
 
 
+def version_columns(pref: Column) -> dict[str, Column]:
+    """The order columns encoded in a :func:`version_preference` struct."""
+    out = {c: pref[c] for c in VERSION_TIEBREAK_COLUMNS}
+    out["order_date"] = F.date_from_unix_date(-pref["date_neg"])
+    out["loaded_at"] = F.timestamp_micros(-pref["loaded_neg"])
+    return out
+
+
 def dedup_by_key(df: DataFrame, key: str = "order_id") -> DataFrame:
     """One row per key value, the most recently loaded version.
 
     Rows with a null key form one group. No value is checked, so an invalid
-    row can win; use :func:`clean_orders` to filter first.
+    row can win; use :func:`clean_orders` to filter first. Expects the order
+    feed columns.
     """
-    others = [c for c in df.columns if c != key]
-    best = F.min(F.struct(version_preference().alias("pref"), F.struct(*others).alias("row")))
-    return (
-        df.groupBy(key)
-        .agg(best.alias("best"))
-        .select(F.col(key), *[F.col(f"best.row.{c}").alias(c) for c in others])
-        .select(*df.columns)
-    )
+    best = df.groupBy(key).agg(F.min(version_preference()).alias("best"))
+    cols = version_columns(F.col("best"))
+    return best.select(*[F.col(key) if c == key else cols[c].alias(c) for c in df.columns])
 
 
 class CleaningAudit:
