@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import os
 
-from pyspark.sql import functions as F
 
 from orderlens.jobs import batch, exports, lake, reports as report_jobs
 from orderlens.plans import customers, orders, products, reports, trends
@@ -75,7 +75,18 @@ def test_api_records_have_all_keys_nulls_and_dates(spark, tmp_path):
         if obj["order_date"] is not None:
             assert len(obj["order_date"]) == 10
         assert len(obj["loaded_at"]) == 10
-    assert any(None in json.loads(r.record).values() for r in records) or True
+
+
+def test_api_record_keeps_nulls(spark):
+    from orderlens.sinks.writers import api_records
+
+    df = spark.createDataFrame(
+        [("O1", None, dt.datetime(2024, 5, 6, 23, 30), dt.date(2024, 5, 1), 2.5)],
+        "order_id string, customer_id string, loaded_at timestamp, order_date date, total_amount double",
+    )
+    rec = json.loads(api_records(df, columns=df.columns).first().record)
+    assert rec == {"order_id": "O1", "customer_id": None, "loaded_at": "2024-05-06",
+                   "order_date": "2024-05-01", "total_amount": 2.5}
 
 
 def test_sql_report_exports(spark, tmp_path):
@@ -110,4 +121,3 @@ def test_order_batch_job_outputs_equal_queries(spark, tmp_path):
     for prefix in ["customer_metrics", "product_metrics"]:
         for fmt in ["csv", "parquet", "json"]:
             assert os.path.isdir(f"{base}/exports/{prefix}_{fmt}")
-    assert F is not None
