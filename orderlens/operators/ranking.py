@@ -18,6 +18,10 @@ from pyspark.sql import functions as F
 from orderlens.runtime import cut_lineage
 
 _PART = "_range_part"
+_POS = "_range_pos"
+# monotonically_increasing_id() puts the partition id above bit 33 and the
+# position within the partition below it.
+_POS_MASK = (1 << 33) - 1
 
 
 def global_row_number(
@@ -32,10 +36,19 @@ def global_row_number(
     equal on every sort expression get distinct numbers in no stated order,
     so callers end ``order`` with a unique key when they need determinism.
     Also appends ``_rows_total``, the number of rows.
+
+    Rows are range-partitioned and sorted within each range; the range and
+    the position inside it are stored once (a checkpoint), then shifted by
+    the counts of the earlier ranges. There is one shuffle, and no window.
     """
     spark = df.sparkSession
     n = num_ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = cut_lineage(df.repartitionByRange(n, *order).withColumn(_PART, F.spark_partition_id()))
+    ranged = cut_lineage(
+        df.repartitionByRange(n, *order)
+        .sortWithinPartitions(*order)
+        .withColumn(_PART, F.spark_partition_id())
+        .withColumn(_POS, F.monotonically_increasing_id().bitwiseAND(F.lit(_POS_MASK)))
+    )
     # One row per range: at most n rows, so broadcasting it is bounded.
     counts = ranged.groupBy(_PART).agg(F.count(F.lit(1)).alias("_range_rows"))
     before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
@@ -44,11 +57,10 @@ def global_row_number(
         F.coalesce(F.sum("_range_rows").over(before), F.lit(0)).alias("_range_offset"),
         F.sum("_range_rows").over(Window.partitionBy()).alias("_rows_total"),
     )
-    within = Window.partitionBy(_PART).orderBy(*order)
     return (
         ranged.join(F.broadcast(offsets), _PART)
-        .withColumn(out, F.col("_range_offset") + F.row_number().over(within))
-        .drop(_PART, "_range_offset")
+        .withColumn(out, F.col("_range_offset") + F.col(_POS) + F.lit(1))
+        .drop(_PART, _POS, "_range_offset")
     )
 
 

@@ -297,8 +297,9 @@ def customer_order_timeline(enriched: DataFrame) -> DataFrame:
         F.col("order_date").alias("next_date"),
     )
     # Dense rank by value: number the distinct (customer, value) pairs.
+    # Every branch reads the stored, numbered rows, so cleaning runs once.
     values = global_row_number(
-        orders.select("customer_id", "order_value").distinct(),
+        seq.select("customer_id", "order_value").distinct(),
         [F.col("customer_id").asc_nulls_first(), F.col("order_value").desc()],
         out="value_seq",
     ).drop("_rows_total")
@@ -306,7 +307,7 @@ def customer_order_timeline(enriched: DataFrame) -> DataFrame:
     value_rank = values.join(value_first, "customer_id").select(
         "customer_id", "order_value", (F.col("value_seq") - F.col("first_value_seq") + 1).alias("customer_value_rank")
     )
-    products = orders.groupBy("product_id").agg(
+    products = seq.groupBy("product_id").agg(
         F.count(F.lit(1)).alias("product_total_orders"), F.avg("order_value").alias("product_avg_value")
     )
     return (
