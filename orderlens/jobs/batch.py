@@ -17,11 +17,12 @@ overwritten, so a rerun leaves the same state as one clean run.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.jobs.exports import api_records_page, export_formats
-from orderlens.jobs.lake import build_layered_lake
+from orderlens.jobs.lake import build_silver_and_gold
 from orderlens.jobs.reports import write_business_report
 from orderlens.operators.cleaning import CleaningAudit, clean_orders, enrich_orders
 from orderlens.plans.customers import customer_metrics
@@ -34,32 +35,48 @@ from orderlens.sources.tables import order_feed
 log = logging.getLogger(__name__)
 
 
-def run_order_job(feed: DataFrame, base_path: str) -> DataFrame:
-    """Run the whole batch job over raw feed rows; return the business summary."""
+def _publish_customers(bronze: DataFrame, base: str) -> DataFrame:
+    spark = bronze.sparkSession
+    customers = customer_metrics(bronze)
+    write_parquet(customers, f"{base}/marts/customer_metrics", partition_by=["customer_segment"])
+    stored = spark.read.schema(customers.schema).parquet(f"{base}/marts/customer_metrics").select(*customers.columns)
+    export_formats(stored, base, "customer_metrics")
+    return stored
+
+
+def _publish_products(bronze: DataFrame, base: str) -> DataFrame:
+    spark = bronze.sparkSession
+    products = product_metrics(bronze)
+    write_parquet(products, f"{base}/marts/product_metrics", partition_by=["category"])
+    stored = spark.read.schema(products.schema).parquet(f"{base}/marts/product_metrics").select(*products.columns)
+    export_formats(stored, base, "product_metrics")
+    return stored
+
+
+def run_order_job(feed: DataFrame, base_path: str, parallel_outputs: int = 4) -> DataFrame:
+    """Run the whole batch job over raw feed rows; return the business summary.
+
+    Bronze is written first. The outputs that depend only on bronze then
+    run as concurrent Spark jobs (up to ``parallel_outputs`` at a time), so
+    small writes do not leave the cluster idle while one of them finishes.
+    """
     spark = feed.sparkSession
     base = base_path.rstrip("/")
     audit = CleaningAudit()
     enriched = enrich_orders(clean_orders(feed, audit))
-    build_layered_lake(enriched, base)
+    write_parquet(enriched, f"{base}/bronze")
     audit.log()
     bronze = spark.read.schema(enriched.schema).parquet(f"{base}/bronze")
 
-    customers = customer_metrics(bronze)
-    products = product_metrics(bronze)
-    write_parquet(customers, f"{base}/marts/customer_metrics", partition_by=["customer_segment"])
-    write_parquet(products, f"{base}/marts/product_metrics", partition_by=["category"])
-    write_parquet(daily_metrics(bronze), f"{base}/marts/daily_metrics")
-    stored_customers = spark.read.schema(customers.schema).parquet(f"{base}/marts/customer_metrics").select(
-        *customers.columns
-    )
-    stored_products = spark.read.schema(products.schema).parquet(f"{base}/marts/product_metrics").select(
-        *products.columns
-    )
-
-    summary = write_business_report(bronze, stored_customers, stored_products, base)
-    write_api_records(api_records_page(bronze), f"{base}/api/records")
-    export_formats(stored_customers, base, "customer_metrics")
-    export_formats(stored_products, base, "product_metrics")
+    with ThreadPoolExecutor(max_workers=parallel_outputs) as pool:
+        lake = pool.submit(build_silver_and_gold, bronze, base)
+        customers = pool.submit(_publish_customers, bronze, base)
+        products = pool.submit(_publish_products, bronze, base)
+        daily = pool.submit(write_parquet, daily_metrics(bronze), f"{base}/marts/daily_metrics")
+        records = pool.submit(write_api_records, api_records_page(bronze), f"{base}/api/records")
+        summary = write_business_report(bronze, customers.result(), products.result(), base)
+        for f in (lake, daily, records):
+            f.result()
     log.info("order job: outputs written under %s", base)
     return summary
 

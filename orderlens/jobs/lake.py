@@ -20,10 +20,16 @@ def build_layered_lake(df: DataFrame, base_path: str) -> DataFrame:
     spark = df.sparkSession
     base = base_path.rstrip("/")
     write_parquet(df, f"{base}/bronze")
-    bronze = spark.read.schema(df.schema).parquet(f"{base}/bronze")
+    return build_silver_and_gold(spark.read.schema(df.schema).parquet(f"{base}/bronze"), base)
+
+
+def build_silver_and_gold(bronze: DataFrame, base_path: str) -> DataFrame:
+    """Write silver (partitioned by category) from stored bronze, then gold from silver; return gold."""
+    spark = bronze.sparkSession
+    base = base_path.rstrip("/")
     write_parquet(silver_orders(bronze), f"{base}/silver", partition_by=["category"])
     # Giving the schema keeps category as text; partition values are not re-inferred.
-    silver = spark.read.schema(df.schema).parquet(f"{base}/silver").select(*df.columns)
+    silver = spark.read.schema(bronze.schema).parquet(f"{base}/silver").select(*bronze.columns)
     write_parquet(category_gold(silver), f"{base}/gold")
     return spark.read.parquet(f"{base}/gold")
 

@@ -18,8 +18,9 @@ PRODUCT_GROUP = ("product_id", "product_name", "category")
 
 # Relative standard error of the distinct-count sketches.
 DISTINCT_SKETCH_RSD = 0.01
-# Accuracy of the percentile sketch: rank error about 1 / accuracy of n.
-PERCENTILE_ACCURACY = 10000
+# Accuracy of the percentile sketch: its rank error is about n / accuracy, so
+# 1000 keeps estimates within a tenth of the 1%-of-rows bound the reports promise.
+PERCENTILE_ACCURACY = 1000
 PERCENTILES = (0.5, 0.95, 0.99)
 
 
