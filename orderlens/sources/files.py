@@ -21,20 +21,42 @@ CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 _JSON_OPTIONS = {"mode": "PERMISSIVE", "dateFormat": "yyyy-MM-dd"}
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = ORDER_SCHEMA) -> DataFrame:
-    """CSV files with a header; a given schema, or types inferred when ``schema`` is None."""
-    reader = spark.read.options(header=True, **CSV_OPTIONS)
+def read_csv(
+    spark: SparkSession, path: str, schema: T.StructType | None = ORDER_SCHEMA, **options: str
+) -> DataFrame:
+    """CSV files with a header; a given schema, or types inferred when ``schema`` is None.
+
+    Fields that do not parse as their type are null; the rest of the row is kept.
+    """
+    reader = spark.read.options(header=True, **CSV_OPTIONS).options(**options)
     if schema is None:
         return reader.option("inferSchema", True).csv(path)
     return reader.schema(schema).csv(path)
 
 
-def read_json_lines(spark: SparkSession, path: str, schema: T.StructType | None = ORDER_SCHEMA) -> DataFrame:
+def read_json_lines(
+    spark: SparkSession, path: str, schema: T.StructType | None = ORDER_SCHEMA, **options: str
+) -> DataFrame:
     """JSON Lines files; a given schema, or one inferred from the data when ``schema`` is None."""
-    reader = spark.read.options(**_JSON_OPTIONS)
+    reader = spark.read.options(**_JSON_OPTIONS).options(**options)
     return reader.json(path) if schema is None else reader.schema(schema).json(path)
 
 
+def read_xml(spark: SparkSession, path: str, row_tag: str = "order", schema: T.StructType | None = None) -> DataFrame:
+    """XML files, one row per ``row_tag`` element; every field text unless a schema says otherwise.
+
+    Surrounding white space is kept, as in the payload decoder.
+    """
+    record = schema or T.StructType([T.StructField(n, T.StringType(), True) for n in ORDER_FIELD_NAMES])
+    return (
+        spark.read.option("rowTag", row_tag)
+        .option("ignoreSurroundingSpaces", "false")
+        .option("mode", "FAILFAST")
+        .schema(record)
+        .xml(path)
+    )
+
+
 def _files_ending(lines: DataFrame, suffix: str) -> DataFrame:
     return lines.filter(F.col("source_file").endswith(suffix))
 
