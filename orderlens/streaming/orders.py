@@ -12,20 +12,25 @@ result does not depend on how rows are split into batches. Every batch
 emits the keys it touched with their new preferred version; the current
 table is the latest emitted version per key.
 
-Category revenue: each batch turns the versions it replaced into
-retractions and the new versions into additions, and folds the net change
-per category into the previous category table.
+Category revenue: a stateful operator per order_id keeps the order's
+current version in the stream state. When an arrival replaces it, the
+operator emits a retraction of the old version and an addition of the new
+one; each batch folds the net change per category into the previous
+category table. No batch reads the history of earlier batches.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from orderlens.operators.cleaning import enrich_orders, require_keys, require_positive, version_preference
 from orderlens.schema import ORDER_FEED_COLUMNS, ORDER_FEED_SCHEMA
 from orderlens.runtime import work_path
 from orderlens.sources import payloads
+from orderlens.streaming.versions import AMOUNT_TYPE, CHANGE_SCHEMA, VERSION_FIELDS, VERSION_STATE, replace_versions
 from orderlens.sources.tables import table_path
 
 _BATCH = "batch_id"
@@ -67,66 +72,67 @@ def _start(df: DataFrame, sink, checkpoint: str, available_now: bool):
     return writer.start()
 
 
-def stream_current_orders(
-    stream: DataFrame, changes_path: str, checkpoint: str, available_now: bool = True, category_path: str | None = None
-):
-    """Start the upsert stream of current orders; optionally keep category totals up to date too.
+def stream_current_orders(stream: DataFrame, changes_path: str, checkpoint: str, available_now: bool = True):
+    """Start the upsert stream of current orders.
 
     Returns the running query; with ``available_now`` it stops when the
     input present at start is processed.
     """
-    spark = stream.sparkSession
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        if category_path is not None:
-            _update_categories(spark, batch, batch_id, changes_path, category_path)
         batch.write.mode("overwrite").parquet(_batch_folder(changes_path, batch_id))
 
     return _start(preferred_versions(stream), upsert, checkpoint, available_now)
 
 
-def _update_categories(
-    spark: SparkSession, batch: DataFrame, batch_id: int, changes_path: str, category_path: str
-) -> None:
-    """Fold one batch of new order versions into the category totals of the batch before."""
-    new = batch.select("order_id", "category", (F.col("quantity") * F.col("price")).alias("amount"))
-    try:
-        earlier = _read_batches(spark, changes_path, _ORDER_DDL).filter(F.col(_BATCH) < batch_id)
-        replaced = (
-            earlier.join(new.select("order_id"), "order_id", "left_semi")
-            .groupBy("order_id")
-            .agg(F.max_by(F.struct("category", "quantity", "price"), F.col(_BATCH)).alias("v"))
-            .select("order_id", "v.category", (F.col("v.quantity") * F.col("v.price")).alias("amount"))
-        )
-        previous = _read_batches(spark, category_path, "category string, orders long, revenue double")
-        previous = previous.filter(F.col(_BATCH) < batch_id)
-        latest = previous.agg(F.max(_BATCH)).first()[0]
-        previous = previous.filter(F.col(_BATCH) == latest).drop(_BATCH) if latest is not None else None
-    except Exception as err:  # first batch: nothing written yet
-        if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
-            raise
-        replaced, previous = None, None
-    delta = new.select("category", F.lit(1).cast("long").alias("orders"), F.col("amount").alias("revenue"))
-    if replaced is not None:
-        delta = delta.unionByName(
-            replaced.select("category", F.lit(-1).cast("long").alias("orders"), (-F.col("amount")).alias("revenue"))
-        )
-    if previous is not None:
-        delta = delta.unionByName(previous)
-    totals = (
-        delta.groupBy("category")
-        .agg(F.sum("orders").alias("orders"), F.sum("revenue").alias("revenue"))
-        .filter(F.col("orders") > 0)
+def stream_category_revenue(stream: DataFrame, category_path: str, checkpoint: str, available_now: bool = True):
+    """Start the stream that keeps orders and revenue per category, counting each order's newest valid version."""
+    spark = stream.sparkSession
+    valid = require_positive(require_keys(stream)).select(
+        "order_id",
+        F.unix_micros("loaded_at").alias("loaded_us"),
+        F.unix_date("order_date").alias("date_days"),
+        *VERSION_FIELDS[2:],
+    )
+    changes = valid.groupBy("order_id").applyInPandasWithState(
+        replace_versions, CHANGE_SCHEMA, VERSION_STATE, "update", GroupStateTimeout.NoTimeout
     )
-    totals.write.mode("overwrite").parquet(_batch_folder(category_path, batch_id))
+
+    def fold(batch: DataFrame, batch_id: int) -> None:
+        delta = batch.select("category", "orders", F.col("revenue").cast(AMOUNT_TYPE).alias("revenue"))
+        previous = _latest_categories(spark, category_path, batch_id)
+        if previous is not None:
+            delta = delta.unionByName(previous)
+        totals = (
+            delta.groupBy("category")
+            .agg(F.sum("orders").alias("orders"), F.sum("revenue").cast(AMOUNT_TYPE).alias("revenue"))
+            .filter(F.col("orders") > 0)
+        )
+        totals.write.mode("overwrite").parquet(_batch_folder(category_path, batch_id))
+
+    return _start(changes, fold, checkpoint, available_now)
+
+
+def _latest_categories(spark: SparkSession, category_path: str, batch_id: int) -> DataFrame | None:
+    """The category table written by the newest batch before ``batch_id``, if any."""
+    try:
+        tables = _read_batches(spark, category_path, f"category string, orders long, revenue {AMOUNT_TYPE}")
+        latest = tables.filter(F.col(_BATCH) < batch_id).agg(F.max(_BATCH)).first()[0]
+    except AnalysisException:
+        return None
+    if latest is None:
+        return None
+    return tables.filter(F.col(_BATCH) == latest).drop(_BATCH)
 
 
 def category_totals(spark: SparkSession, category_path: str) -> DataFrame:
     """The newest category table: orders and revenue per exact category value."""
-    tables = _read_batches(spark, category_path, "category string, orders long, revenue double")
+    tables = _read_batches(spark, category_path, f"category string, orders long, revenue {AMOUNT_TYPE}")
     newest = tables.agg(F.max(_BATCH).alias("b"))
-    return tables.join(newest, tables[_BATCH] == newest["b"]).select("category", "orders", "revenue").orderBy(
-        F.col("revenue").desc()
+    return (
+        tables.join(newest, tables[_BATCH] == newest["b"])
+        .select("category", "orders", F.col("revenue").cast("double").alias("revenue"))
+        .orderBy(F.col("revenue").desc())
     )
 
 
@@ -208,11 +214,8 @@ def run_order_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_stream_category_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = work_path(spark, "category_stream")
-    q = stream_current_orders(
-        order_feed_stream(spark, table_path(tables_dir, "order_feed")),
-        f"{root}/changes",
-        f"{root}/checkpoint",
-        category_path=f"{root}/categories",
+    q = stream_category_revenue(
+        order_feed_stream(spark, table_path(tables_dir, "order_feed")), f"{root}/categories", f"{root}/checkpoint"
     )
     q.awaitTermination()
     return category_totals(spark, f"{root}/categories")

@@ -1,0 +1,94 @@
+"""Per-order stream state for running category totals.
+
+The stream keeps each order's current version in its state. When an
+arriving row is preferred over it, the order's old contribution is
+retracted and the new one added. This module runs on the executors; its
+code is shipped with the tasks, so executors need only pandas, not this
+package.
+"""
+
+from __future__ import annotations
+
+import decimal
+import math
+import sys
+
+import pandas as pd
+from pyspark import cloudpickle
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# The stream state of one order: its current version, as the preference fields.
+VERSION_STATE = (
+    "loaded_us long, date_days int, customer_id string, product_id string, product_name string, "
+    "category string, quantity int, price double, customer_age int, customer_gender string"
+)
+VERSION_FIELDS = [f.split()[0] for f in VERSION_STATE.split(", ")]
+CHANGE_SCHEMA = "category string, orders long, revenue decimal(38,10)"
+# Running revenue is summed as a decimal, so totals do not depend on how rows
+# are split into batches; amounts are rounded to ten decimal places.
+AMOUNT_TYPE = "decimal(38,10)"
+
+
+def _version_key(v: tuple) -> tuple:
+    """Python form of the version preference: the smallest key wins.
+
+    Matches :func:`orderlens.operators.cleaning.version_preference`: latest
+    load first, then latest order date (null lowest), then the other fields
+    ascending with nulls last; a NaN price ranks above every number.
+    """
+    loaded, days, *rest = v
+
+    def last_if_null(x):
+        return (True, "") if x is None else (False, x)
+
+    key = [loaded is None, -(loaded or 0), days is None, -(days or 0)]
+    for name, x in zip(VERSION_FIELDS[2:], rest):
+        if name == "price" and x is not None:
+            key.append((False, math.isnan(x), 0.0 if math.isnan(x) else x))
+        elif name == "price":
+            key.append((True, False, 0.0))
+        else:
+            key.append(last_if_null(x))
+    return tuple(key)
+
+
+_INT_FIELDS = {"loaded_us", "date_days", "quantity", "customer_age"}
+
+
+def _plain(name: str, v):
+    """A pandas cell as the Python value the state schema expects (pandas turns null ints into NaN)."""
+    if v is None or (isinstance(v, float) and math.isnan(v) and name != "price"):
+        return None
+    if name in _INT_FIELDS:
+        return int(v)
+    if name == "price":
+        return float(v)
+    return v
+
+
+def _amount(version: tuple) -> decimal.Decimal:
+    quantity, price = version[6], version[7]
+    return decimal.Decimal(repr(float(quantity * price))).quantize(_TEN_PLACES)
+
+
+def replace_versions(key, batches, state):
+    """Per order_id: keep the preferred version in state; emit -old and +new when it changes."""
+    current = tuple(state.get) if state.exists else None
+    best = current
+    for pdf in batches:
+        for row in pdf[VERSION_FIELDS].itertuples(index=False, name=None):
+            cand = tuple(_plain(n, x) for n, x in zip(VERSION_FIELDS, row))
+            if best is None or _version_key(cand) < _version_key(best):
+                best = cand
+    if best is None or best == current:
+        return
+    state.update(best)
+    out = []
+    if current is not None:
+        out.append((current[5], -1, -_amount(current)))
+    out.append((best[5], 1, _amount(best)))
+    yield pd.DataFrame(out, columns=["category", "orders", "revenue"])
+
+
+_TEN_PLACES = decimal.Decimal("1e-10")

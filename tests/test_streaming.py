@@ -42,16 +42,15 @@ def test_order_stream_restart_and_category_totals(spark, tmp_path):
     landing = str(tmp_path / "landing")
     changes, cats, cp = str(tmp_path / "changes"), str(tmp_path / "cats"), str(tmp_path / "cp")
 
-    _stage(paths, landing, 2)
-    q = streams.stream_current_orders(
-        streams.order_feed_stream(spark, landing, max_files_per_trigger=1), changes, cp, category_path=cats
-    )
-    q.awaitTermination()
-    _stage(paths, landing, 4)
-    q = streams.stream_current_orders(
-        streams.order_feed_stream(spark, landing, max_files_per_trigger=1), changes, cp, category_path=cats
-    )
-    q.awaitTermination()
+    cats_cp = str(tmp_path / "cats_cp")
+    for upto in (2, 4):
+        _stage(paths, landing, upto)
+        streams.stream_current_orders(
+            streams.order_feed_stream(spark, landing, max_files_per_trigger=1), changes, cp
+        ).awaitTermination()
+        streams.stream_category_revenue(
+            streams.order_feed_stream(spark, landing, max_files_per_trigger=1), cats, cats_cp
+        ).awaitTermination()
 
     batches = {r[0] for r in spark.read.parquet(changes).select("batch_id").distinct().collect()}
     assert len(batches) == 4
