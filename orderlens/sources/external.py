@@ -88,3 +88,15 @@ def run_external_table_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return federated_orders(
         order_feed(spark, tables_dir), crm_customers(spark, tables_dir), inventory_products(spark, tables_dir)
     )
+
+
+# Reference SQL (DuckDB) over the stored tables standing in for the outside stores.
+
+FEDERATED_ORDERS_SQL = """
+SELECT o.order_id, o.customer_id, o.product_id, o.quantity, o.price, o.order_date,
+       c.customer_name, c.customer_email, c.customer_region,
+       p.product_name AS catalog_product_name, p.category AS catalog_category, p.supplier_name
+FROM order_feed o
+JOIN crm_customers c ON o.customer_id = c.customer_id
+JOIN inventory_products p ON o.product_id = p.product_id
+"""

@@ -168,3 +168,26 @@ def run_json_lines_order_ingest(spark: SparkSession, tables_dir: str) -> DataFra
 
     return json_order_lines(feed_lines(spark, tables_dir))
 
+
+
+# Reference SQL (DuckDB) over the stored feed_lines table.
+
+
+def _json_lines_sql() -> str:
+    from orderlens.sources.payloads import _json_fields_sql
+
+    nulls = ", ".join(f"NULL AS {n}" for n in ORDER_FIELD_NAMES)
+    return f"""
+WITH l AS (
+  SELECT source_file, line_no, line,
+         json_valid(line) AND regexp_matches(line, '^\\s*\\{{') AS ok
+  FROM feed_lines
+  WHERE suffix(source_file, '.jsonl') AND NOT regexp_full_match(line, '\\s*')
+)
+SELECT source_file, line_no, {_json_fields_sql("CAST(line AS JSON)")}, NULL AS bad_record FROM l WHERE ok
+UNION ALL
+SELECT source_file, line_no, {nulls}, line AS bad_record FROM l WHERE NOT ok
+"""
+
+
+JSON_LINES_ORDERS_SQL = _json_lines_sql()
