@@ -8,5 +8,3 @@ publish results as a layered lake, reports and multi-format exports.
 Transformations are lazy and run no Spark action. Only readers, writers, jobs
 and streams touch storage.
 """
-
-__all__ = ["schema"]
