@@ -203,22 +203,30 @@ def customer_purchase_arrays(enriched: DataFrame) -> DataFrame:
     bounded by the catalog or the calendar, not by the customer's order
     count: the timeline is collected as (date, count) runs and expanded.
     """
-    per_product = enriched.groupBy("customer_id", "product_id").agg(F.sum("total_amount").alias("revenue"))
-    products = per_product.groupBy("customer_id").agg(
-        F.sort_array(F.collect_list("product_id")).alias("purchased_products"),
-        F.map_from_entries(F.collect_list(F.struct("product_id", "revenue"))).alias("product_revenues"),
+    # One pre-aggregate feeds all three lists; its shuffle is computed once and reused.
+    base = enriched.groupBy("customer_id", "product_id", "category", "order_date").agg(
+        F.sum("total_amount").alias("revenue"), F.count(F.lit(1)).alias("n")
+    )
+    products = (
+        base.groupBy("customer_id", "product_id")
+        .agg(F.sum("revenue").alias("revenue"))
+        .groupBy("customer_id")
+        .agg(
+            F.sort_array(F.collect_list("product_id")).alias("purchased_products"),
+            F.map_from_entries(F.collect_list(F.struct("product_id", "revenue"))).alias("product_revenues"),
+        )
     )
     categories = (
-        enriched.filter(F.col("category").isNotNull())
+        base.filter(F.col("category").isNotNull())
         .select("customer_id", "category")
         .distinct()
         .groupBy("customer_id")
         .agg(F.sort_array(F.collect_list("category")).alias("purchased_categories"))
     )
     runs = (
-        enriched.filter(F.col("order_date").isNotNull())
+        base.filter(F.col("order_date").isNotNull())
         .groupBy("customer_id", "order_date")
-        .agg(F.count(F.lit(1)).cast("int").alias("n"))
+        .agg(F.sum("n").cast("int").alias("n"))
         .groupBy("customer_id")
         .agg(F.sort_array(F.collect_list(F.struct("order_date", "n"))).alias("runs"))
     )
