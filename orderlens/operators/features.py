@@ -6,9 +6,11 @@ one-row side is broadcast, so the input is scanned twice and never shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.operators.ranking import global_row_number
+
 
 def _with_stats(df: DataFrame, *aggs) -> DataFrame:
     # A global aggregate has exactly one row, so broadcasting it is bounded.
@@ -54,12 +56,12 @@ def bucketize(df: DataFrame, column: str, buckets: int = 10) -> DataFrame:
 def category_dictionary(df: DataFrame, column: str) -> DataFrame:
     """Distinct non-null values with dense 0-based codes in ascending code-point order.
 
-    The window runs over the distinct values only.
+    The distinct values are numbered with the distributed range numbering,
+    so a high-cardinality column is not sorted in one task.
     """
     values = df.select(column).filter(F.col(column).isNotNull()).distinct()
-    return values.withColumn(
-        f"{column}_encoded", (F.dense_rank().over(Window.orderBy(column)) - 1).cast("int")
-    )
+    numbered = global_row_number(values, [F.col(column).asc()], out="_code")
+    return numbered.select(column, (F.col("_code") - 1).cast("int").alias(f"{column}_encoded"))
 
 
 def encode_categorical(df: DataFrame, column: str) -> DataFrame:
