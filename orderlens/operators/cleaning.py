@@ -14,6 +14,7 @@ lands whole in one task.
 from __future__ import annotations
 
 import logging
+import threading
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -122,6 +123,23 @@ class CleaningAudit:
         )
         return c
 
+    def log_when_computed(self) -> threading.Thread:
+        """Log the counts from a background thread once the first action on the result finishes.
+
+        For callers that hand the cleaned DataFrame on without running it
+        themselves. The thread waits on the observation and costs no Spark work.
+        """
+
+        def wait_and_log() -> None:
+            try:
+                self.log()
+            except Exception:
+                log.debug("cleaning counts not logged: the session ended first")
+
+        thread = threading.Thread(target=wait_and_log, name="cleaning-audit", daemon=True)
+        thread.start()
+        return thread
+
 
 def clean_orders(df: DataFrame, audit: CleaningAudit | None = None) -> DataFrame:
     """Drop rows without ids or with invalid amounts, then keep one version per order.

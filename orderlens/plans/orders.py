@@ -31,7 +31,11 @@ def run_dedup_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_clean_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cleaning.clean_orders(order_feed(spark, tables_dir))
+    """Cleaned order feed; row counts before and after are logged when it is first computed."""
+    audit = cleaning.CleaningAudit()
+    cleaned = cleaning.clean_orders(order_feed(spark, tables_dir), audit)
+    audit.log_when_computed()
+    return cleaned
 
 
 def run_cleaning_audit(spark: SparkSession, tables_dir: str) -> DataFrame:

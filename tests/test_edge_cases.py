@@ -159,3 +159,16 @@ def test_cleaning_audit_observed_counts(spark):
     audit = cleaning.CleaningAudit()
     cleaning.clean_orders(feed(spark, rows), audit).write.format("noop").mode("overwrite").save()
     assert audit.counts() == {"rows_before": 3, "rows_after": 1, "rows_removed": 2}
+
+
+def test_cleaning_counts_logged_after_first_action(spark, caplog):
+    import logging
+
+    rows = [row(oid="A"), row(oid="A"), row(oid="B", q=0)]
+    audit = cleaning.CleaningAudit()
+    cleaned = cleaning.clean_orders(feed(spark, rows), audit)
+    with caplog.at_level(logging.INFO, logger="orderlens.operators.cleaning"):
+        waiter = audit.log_when_computed()
+        assert cleaned.count() == 1
+        waiter.join(timeout=60)
+    assert "3 rows before, 1 after, 2 removed" in caplog.text
