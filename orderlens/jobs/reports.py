@@ -10,7 +10,7 @@ from orderlens.plans.customers import customer_metrics, top_customers
 from orderlens.plans.orders import enriched_orders, uncleaned_enriched_orders
 from orderlens.plans.products import business_summary, category_performance, product_metrics, top_products
 from orderlens.runtime import work_path
-from orderlens.sinks.writers import write_csv, write_json_lines
+from orderlens.sinks.writers import write_csv, write_text_file
 
 
 def write_business_report(
@@ -27,12 +27,10 @@ def write_business_report(
     write_csv(top_customers(metrics_by_customer), f"{root}/top_customers")
     write_csv(category_performance(enriched), f"{root}/category_performance")
     summary = business_summary(enriched)
-    # One row: a single part file holds it.
-    write_json_lines(
-        summary.select(F.struct(*summary.columns).alias("business_summary")),
-        f"{root}/business_summary.json",
-        single_file=True,
-    )
+    # The summary is one row of five numbers, so its JSON text is built once
+    # and written as a single file.
+    text = summary.select(F.to_json(F.struct(F.struct(*summary.columns).alias("business_summary")))).first()[0]
+    write_text_file(spark, f"{root}/business_summary.json", text + "\n")
     stored = spark.read.schema(
         f"business_summary struct<{', '.join(f'{n}: {t}' for n, t in summary.dtypes)}>"
     ).json(f"{root}/business_summary.json")

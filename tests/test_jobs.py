@@ -45,8 +45,7 @@ def test_business_report_files(spark, tmp_path):
         str(root / "category_performance")
     )
     _same(cats, products.category_performance(enriched))
-    [part] = [p for p in os.listdir(root / "business_summary.json") if p.endswith(".json")]
-    obj = json.loads((root / "business_summary.json" / part).read_text().strip())
+    obj = json.loads((root / "business_summary.json").read_text().strip())
     assert set(obj) == {"business_summary"}
     assert set(obj["business_summary"]) == {
         "total_orders", "total_revenue", "unique_customers", "unique_products", "avg_order_value"}
