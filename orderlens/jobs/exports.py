@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from orderlens.plans.customers import customer_metrics
 from orderlens.plans.orders import enriched_orders
+from orderlens.plans.products import product_metrics
 from orderlens.runtime import work_path
 from orderlens.sinks.writers import api_records, write_api_records, write_csv, write_json_lines, write_parquet
 
@@ -34,7 +35,11 @@ def api_records_page(enriched: DataFrame, page_size: int = 100) -> DataFrame:
 
 
 def run_multi_format_export(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return export_formats(customer_metrics(enriched_orders(spark, tables_dir)), work_path(spark, "exports"), "customer_metrics")
+    """Export the customer and product marts; return the exported customer rows."""
+    base = work_path(spark, "exports")
+    enriched = enriched_orders(spark, tables_dir)
+    export_formats(product_metrics(enriched), base, "product_metrics")
+    return export_formats(customer_metrics(enriched), base, "customer_metrics")
 
 
 def run_api_records_export(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,8 +16,9 @@ from orderlens.plans.orders import ENRICHED_ORDERS_SQL, enriched_orders
 
 PRODUCT_GROUP = ("product_id", "product_name", "category")
 
-# Relative standard error of the distinct-count sketches.
-DISTINCT_SKETCH_RSD = 0.01
+# Size of the distinct-count sketches (HyperLogLog, 2^14 buckets): relative
+# standard error about 0.8%, so estimates stay well inside 5% of the exact count.
+DISTINCT_SKETCH_LG_K = 14
 # Accuracy of the percentile sketch: its rank error is about n / accuracy, so
 # 1000 keeps estimates within a tenth of the 1%-of-rows bound the reports promise.
 PERCENTILE_ACCURACY = 1000
@@ -154,6 +155,11 @@ def _percentile_columns(column: str, names: tuple[str, str, str]):
     return [p[i].alias(n) for i, n in enumerate(names)]
 
 
+def _distinct_estimate(column: str):
+    # A mergeable HyperLogLog sketch per group, estimated at the end.
+    return F.hll_sketch_estimate(F.hll_sketch_agg(column, DISTINCT_SKETCH_LG_K))
+
+
 def _top_items(column: str, k: int):
     # approx_top_k keeps a frequent-items sketch per partition and merges them.
     return F.expr(f"approx_top_k({column}, {k})")
@@ -169,8 +175,8 @@ def category_sketch_stats(enriched: DataFrame, top: int = 5) -> DataFrame:
     pcts = F.percentile_approx("total_amount", list(PERCENTILES), PERCENTILE_ACCURACY)
     sketches = enriched.groupBy("category").agg(
         F.count(F.lit(1)).alias("exact_order_count"),
-        F.approx_count_distinct("customer_id", DISTINCT_SKETCH_RSD).alias("approx_customer_count"),
-        F.approx_count_distinct("product_id", DISTINCT_SKETCH_RSD).alias("approx_product_count"),
+        _distinct_estimate("customer_id").alias("approx_customer_count"),
+        _distinct_estimate("product_id").alias("approx_product_count"),
         pcts.alias("_p"),
         F.avg("total_amount").alias("avg_order_value"),
         F.stddev_samp("total_amount").alias("stddev_order_value"),
@@ -202,8 +208,8 @@ def category_sketch_stats(enriched: DataFrame, top: int = 5) -> DataFrame:
 def approx_distinct_counts(enriched: DataFrame) -> DataFrame:
     """One row: sketched distinct customers and products."""
     return enriched.agg(
-        F.approx_count_distinct("customer_id", DISTINCT_SKETCH_RSD).alias("approx_customers"),
-        F.approx_count_distinct("product_id", DISTINCT_SKETCH_RSD).alias("approx_products"),
+        _distinct_estimate("customer_id").alias("approx_customers"),
+        _distinct_estimate("product_id").alias("approx_products"),
     )
 
 
