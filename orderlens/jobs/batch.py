@@ -30,7 +30,7 @@ from orderlens.plans.products import product_metrics
 from orderlens.plans.trends import daily_metrics
 from orderlens.runtime import work_path
 from orderlens.sinks.writers import write_api_records, write_parquet
-from orderlens.sources.tables import order_feed
+from orderlens.sources.tables import order_feed, spread
 
 log = logging.getLogger(__name__)
 
@@ -82,4 +82,4 @@ def run_order_job(feed: DataFrame, base_path: str, parallel_outputs: int = 4) ->
 
 
 def run_order_batch_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return run_order_job(order_feed(spark, tables_dir), work_path(spark, "order_batch_job"))
+    return run_order_job(spread(order_feed(spark, tables_dir)), work_path(spark, "order_batch_job"))

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators import cleaning
-from orderlens.sources.tables import order_feed
+from orderlens.sources.tables import order_feed, spread
 
 
 def enriched_orders(spark: SparkSession, tables_dir: str, audit: cleaning.CleaningAudit | None = None) -> DataFrame:
     """Clean and enrich the stored order feed (the input of the marts)."""
-    return cleaning.enrich_orders(cleaning.clean_orders(order_feed(spark, tables_dir), audit))
+    return cleaning.enrich_orders(cleaning.clean_orders(spread(order_feed(spark, tables_dir)), audit))
 
 
 def uncleaned_enriched_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -27,19 +27,19 @@ def run_require_positive(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_dedup_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cleaning.dedup_by_key(order_feed(spark, tables_dir))
+    return cleaning.dedup_by_key(spread(order_feed(spark, tables_dir)))
 
 
 def run_clean_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned order feed; row counts before and after are logged when it is first computed."""
     audit = cleaning.CleaningAudit()
-    cleaned = cleaning.clean_orders(order_feed(spark, tables_dir), audit)
+    cleaned = cleaning.clean_orders(spread(order_feed(spark, tables_dir)), audit)
     audit.log_when_computed()
     return cleaned
 
 
 def run_cleaning_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cleaning.cleaning_audit(order_feed(spark, tables_dir))
+    return cleaning.cleaning_audit(spread(order_feed(spark, tables_dir)))
 
 
 def run_drop_incomplete_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
