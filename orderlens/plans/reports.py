@@ -67,3 +67,11 @@ SELECT order_year, order_month, CAST(count(*) AS BIGINT) AS orders, sum(total_am
        CAST(count(DISTINCT customer_id) AS BIGINT) AS unique_customers
 FROM ({UNCLEANED_ENRICHED_ORDERS_SQL}) GROUP BY order_year, order_month ORDER BY order_year, order_month
 """
+
+REPORT_ROW_COUNTS_SQL = f"""
+SELECT 'total_revenue_by_category' AS report, CAST(count(*) AS BIGINT) AS row_count FROM ({REVENUE_BY_CATEGORY_SQL})
+UNION ALL
+SELECT 'customer_analysis', CAST(count(*) AS BIGINT) FROM ({DEMOGRAPHIC_SPEND_SQL})
+UNION ALL
+SELECT 'monthly_trends', CAST(count(*) AS BIGINT) FROM ({MONTHLY_TRENDS_SQL})
+"""
