@@ -28,7 +28,7 @@ from orderlens.plans.orders import ENRICHED_ORDERS_SQL, enriched_orders
 
 CUSTOMER_GROUP = ("customer_id", "customer_age", "customer_gender")
 
-# The reference date of recency features and trailing windows.
+# The as-of date of recency features and trailing windows.
 AS_OF = dt.date(2024, 12, 31)
 
 

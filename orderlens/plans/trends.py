@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from orderlens.functions.expressions import growth_pct
 from orderlens.plans.orders import ENRICHED_ORDERS_SQL, enriched_orders
 
-# The reference date for trailing-period filters.
+# The as-of date for trailing-period filters.
 TRAILING_AS_OF = dt.date(2024, 12, 31)
 
 _PERIODS = {"1 year": ("months", 12), "30 days": ("days", 30)}
