@@ -68,3 +68,22 @@ def test_timeline_when_all_dates_null(spark):
     df = spark.createDataFrame(rows, schema).select(*ENRICHED_COLUMNS)
     r = customer_purchase_arrays(df).first()
     assert r.order_timeline == [] and r.purchased_categories == []
+
+
+def test_global_row_number_random(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    @settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+    @given(
+        st.lists(st.tuples(st.sampled_from([None, 1.0, 2.0, 2.0, 3.5]), st.sampled_from([None, "a", "b", "B"])), max_size=40),
+        st.integers(min_value=1, max_value=9),
+    )
+    def check(rows, ranges):
+        df = spark.createDataFrame([(i, v, s) for i, (v, s) in enumerate(rows)], "id long, v double, s string")
+        order = [F.col("v").desc_nulls_last(), F.col("s").asc_nulls_first(), F.col("id").asc()]
+        got = global_row_number(df, order, "rn", num_ranges=ranges).select("id", "rn")
+        want = df.select("id", F.row_number().over(Window.orderBy(*order)).alias("rn"))
+        assert sorted(got.collect()) == sorted(want.collect())
+
+    check()
