@@ -36,19 +36,33 @@ def join_customers(enriched: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def regional_market_share(enriched: DataFrame, customers: DataFrame) -> DataFrame:
-    """Per stored region value: buyers, orders, revenue, average order and share of revenue."""
-    joined = enriched.select("customer_id", "total_amount").join(
-        customers.select("customer_id", "customer_region"), "customer_id", "inner"
+    """Per stored region value: buyers, orders, revenue, average order and share of revenue.
+
+    Orders are summed per customer before the join, so the join sees one
+    row per customer (the hot account included) instead of one per order.
+    """
+    per_customer = enriched.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("total_amount").alias("revenue")
     )
+    joined = per_customer.join(customers.select("customer_id", "customer_region"), "customer_id", "inner")
     g = joined.groupBy("customer_region").agg(
-        F.count_distinct("customer_id").alias("unique_customers"),
-        F.count(F.lit(1)).alias("total_orders"),
-        F.sum("total_amount").alias("total_revenue"),
-        F.avg("total_amount").alias("avg_order_value"),
+        F.count(F.lit(1)).alias("unique_customers"),
+        F.sum("orders").alias("total_orders"),
+        F.sum("revenue").alias("total_revenue"),
     )
     # One row per region: the empty window runs over a handful of rows.
     share = F.col("total_revenue") / F.sum("total_revenue").over(Window.partitionBy()) * F.lit(100.0)
-    return g.withColumn("market_share_pct", share).orderBy(F.col("total_revenue").desc())
+    return (
+        g.select(
+            "customer_region",
+            "unique_customers",
+            "total_orders",
+            "total_revenue",
+            (F.col("total_revenue") / F.col("total_orders")).alias("avg_order_value"),
+            share.alias("market_share_pct"),
+        )
+        .orderBy(F.col("total_revenue").desc())
+    )
 
 
 def recent_top_orders(
