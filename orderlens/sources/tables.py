@@ -27,8 +27,13 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     tasks. Filters and column pruning still reach the scan. Light first
     stages, such as a partial hash aggregate, do not need it.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the source's own split.
+        return df
+    return df.repartition(target) if partitions < target else df
 
 
 def order_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
