@@ -129,6 +129,19 @@ def encode(docs: DataFrame, bpe: ByteBpe, id_col: str = "doc_id", text_col: str
     return map_encoded(docs, bpe, ids_and_starts, "token_ids array<int>, token_starts array<int>", id_col, text_col)
 
 
+def decode(tokens: DataFrame, bpe: ByteBpe, id_col: str = "doc_id", ids_col: str = "token_ids") -> DataFrame:
+    """``text`` of every row of token ids; null ids give an empty text."""
+    shared = tokens.sparkSession.sparkContext.broadcast(bpe.vocabulary)
+
+    @F.arrow_udf("string")
+    def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        codec = ByteBpe(shared.value)
+        for ids in batches:
+            yield pa.array([codec.decode(np.array(some or [], np.int64)) for some in ids.to_pylist()], pa.string())
+
+    return tokens.select(id_col, decoded(ids_col).alias("text"))
+
+
 def encoding_digests(docs: DataFrame, bpe: ByteBpe, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``n_tokens`` of every text and SHA-256 digests of its ids (little-endian, 32 bits each) and of the decoded bytes."""
 

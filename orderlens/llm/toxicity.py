@@ -238,8 +238,8 @@ def held_out(id_col: str = "doc_id"):
 def fit_on_tables(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Fit on at most ``MAX_FITTED`` labelled documents outside the held-out third."""
     chosen = labels.filter(~held_out()).filter("toxic IS NOT NULL").orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_FITTED)
-    chosen = F.broadcast(chosen.select(F.col("doc_id").alias("labelled_id"), F.col("toxic").alias("label")))
-    return fit_toxicity(docs.join(chosen, docs["doc_id"] == chosen["labelled_id"]).select("text", "label"), label_col="label")
+    chosen = F.broadcast(chosen.select(F.col("doc_id").alias("__id"), F.col("toxic").alias("__toxic")))
+    return fit_toxicity(docs.join(chosen, docs["doc_id"] == chosen["__id"]).select("text", "__toxic"), label_col="__toxic")
 
 
 def run_toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
