@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderlens.functions.json import is_json_object
+from orderlens.functions.json import is_json_object, typed_value, untyped
 from orderlens.schema import ORDER_FIELD_NAMES, ORDER_SCHEMA
 
 # CSV as written by the order exporters: comma separated, double quotes,
@@ -141,12 +141,12 @@ def json_order_lines(lines: DataFrame, schema: T.StructType = ORDER_SCHEMA) -> D
         "line_no",
         "line",
         is_json_object(F.col("line")).alias("ok"),
-        F.from_json("line", schema, _JSON_OPTIONS).alias("rec"),
+        F.from_json("line", untyped(schema)).alias("rec"),
     )
     return parsed.select(
         "source_file",
         "line_no",
-        *[F.when(F.col("ok"), F.col(f"rec.{n}")).alias(n) for n in schema.fieldNames()],
+        *[F.when(F.col("ok"), typed_value(F.col("rec")[f.name], f.dataType)).alias(f.name) for f in schema],
         F.when(~F.col("ok"), F.col("line")).alias("bad_record"),
     )
 

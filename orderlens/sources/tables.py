@@ -18,24 +18,6 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread rows round-robin over the session's parallelism when the source yields fewer tasks.
-
-    A large table already splits into many scan tasks and is returned as is.
-    A source stored as a few large row groups would otherwise run a heavy
-    first stage (the map side of the cleaning aggregate) in a handful of
-    tasks. Filters and column pruning still reach the scan. Light first
-    stages, such as a partial hash aggregate, do not need it.
-    """
-    try:
-        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) keep the source's own split.
-        return df
-    return df.repartition(target) if partitions < target else df
-
-
 def order_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The flat order feed: one row per delivered order record."""
     return read_table(spark, tables_dir, "order_feed")
