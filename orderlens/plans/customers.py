@@ -245,8 +245,13 @@ def customer_purchase_arrays(enriched: DataFrame) -> DataFrame:
 
 
 def orders_with_first_order(enriched: DataFrame) -> DataFrame:
-    """Each order with its customer's first order date and 'yyyy-MM' cohort month."""
+    """Each order with its customer's first order date and 'yyyy-MM' cohort month.
+
+    The dates are dealt out anew after their aggregate. The join then shuffles
+    both sides itself, and adaptive execution can split a customer with many orders.
+    """
     first = enriched.groupBy("customer_id").agg(F.min("order_date").alias("first_order_date"))
+    first = first.repartition(int(enriched.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     return enriched.select("order_id", "customer_id", "order_date").join(first, "customer_id").select(
         "order_id",
         "customer_id",
