@@ -35,7 +35,7 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents without long passages that occur more than once. Characters that a cut splits go too."""
     whole = F.when(F.col("n_spans") == 0, F.col("text")).otherwise(_whole_characters("kept"))
-    cut = without_repeats(docs).withColumn("text", whole).withColumn("n_chars", F.char_length("text").cast("long"))
+    cut = without_repeats(docs.drop("n_chars")).withColumn("text", whole).withColumn("n_chars", F.char_length("text").cast("long"))
     return cut.select(docs.columns)
 
 

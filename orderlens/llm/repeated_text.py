@@ -12,7 +12,9 @@ the dictionary of distinct phrases:
 1. A phrase whose trigger text occurs once in the corpus holds no repeat.
 2. A phrase that occurs twice consists of repeats only.
 3. Where different phrases share a trigger text, as at the edges of a copied
-   passage, one occurrence of each is looked at string by string.
+   passage, one occurrence of each is looked at more closely: first at blocks
+   of neighbouring strings by the bytes that all strings of a block share,
+   then string by string in the blocks whose shared bytes repeat.
 
 Order among strings matters only where they are equal over their whole
 length, so equal strings are brought together by hash instead of by sorting
@@ -21,7 +23,8 @@ all suffixes.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +39,8 @@ LENGTH = 200
 #: Bytes from a trigger on that every string with this trigger contains.
 TRIGGER_TEXT = 64
 GRAM = 16
+#: Neighbouring strings per block, counted from the trigger.
+BLOCK = 32
 PLACE = np.uint64((1 << 28) - 1)
 
 
@@ -53,9 +58,9 @@ def triggers(data: np.ndarray, hashes: SpanHashes, length: int) -> np.ndarray:
 
 
 def parse(data: np.ndarray, offsets: np.ndarray, hashes: SpanHashes, length: int) -> tuple[np.ndarray, ...]:
-    """Text number, first and last string start, trigger text hash and whole hash of every phrase."""
+    """Text number, first and last string start, trigger place, trigger text hash and whole hash of every phrase."""
     if len(data) < length:
-        return (np.empty(0, np.int64),) * 3 + (np.empty(0, np.uint64),) * 2
+        return (np.empty(0, np.int64),) * 4 + (np.empty(0, np.uint64),) * 2
     hashes.load(data)
     trigger = triggers(data, hashes, length)
     starts = np.arange(len(trigger))
@@ -66,7 +71,7 @@ def parse(data: np.ndarray, offsets: np.ndarray, hashes: SpanHashes, length: int
     first = np.flatnonzero(new)
     last = np.r_[first[1:], len(starts)][: len(first)] - 1
     place = trigger[first]
-    return text[first], starts[first], starts[last], hashes.of(place, place + TRIGGER_TEXT), hashes.of(starts[first], starts[last] + length)
+    return text[first], starts[first], starts[last], place, hashes.of(place, place + TRIGGER_TEXT), hashes.of(starts[first], starts[last] + length)
 
 
 def _phrases(texts: DataFrame, length: int) -> DataFrame:
@@ -74,30 +79,56 @@ def _phrases(texts: DataFrame, length: int) -> DataFrame:
         hashes = SpanHashes()
         for batch in batches:
             for row, data, offsets in text_chunks(batch["text"]):
-                text, first, last, trigger, phrase = parse(data, offsets, hashes, length)
-                columns = [trigger.view(np.int64), phrase.view(np.int64), (first - offsets[text]).astype(np.int32), (last - offsets[text]).astype(np.int32)]
-                yield pa.RecordBatch.from_arrays([*map(pa.array, columns), batch["key"].take(pa.array(row + text))], ["trigger", "phrase", "first", "last", "key"])
+                text, first, last, place, trigger, phrase = parse(data, offsets, hashes, length)
+                places = [(at - offsets[text]).astype(np.int32) for at in (first, last, place)]
+                columns = map(pa.array, [trigger.view(np.int64), phrase.view(np.int64), *places])
+                yield pa.RecordBatch.from_arrays([*columns, batch["key"].take(pa.array(row + text))], names)
 
-    return texts.mapInArrow(parsed, "trigger long, phrase long, first int, last int, key long")
+    names = ["trigger", "phrase", "first", "last", "place", "key"]
+    return texts.mapInArrow(parsed, "trigger long, phrase long, first int, last int, place int, key long")
 
 
-def _strings(texts: DataFrame, length: int) -> DataFrame:
-    """Hash and place of every string that starts in the listed ranges of a text."""
+def _blocks(first: int, last: int, place: int, length: int) -> np.ndarray:
+    """First and last start of each block of a phrase, bounds of bytes to compare, and whether they hold all of the block's strings.
+
+    Each block has the bytes that its strings share, which must repeat if any
+    string does. A full block also has all bytes of its strings, which repeat
+    only if every string does.
+    """
+    near = place - BLOCK * np.arange((place - last) // BLOCK, (place - first) // BLOCK + 1)
+    far = near - BLOCK + 1
+    shared = np.stack([np.maximum(first, far), np.minimum(last, near), near, far + length, np.zeros_like(near)], 1)
+    full = (far >= first) & (near <= last)
+    return np.concatenate([shared, np.stack([far, near, far, near + length, np.ones_like(near)], 1)[full]])
+
+
+def _strings(first: int, last: int, place: int, length: int) -> np.ndarray:
+    at = np.arange(first, last + 1)
+    return np.stack([at, at, at, at + length, np.ones_like(at)], 1)
+
+
+def _repeated(keyed: DataFrame, text_col: str, ranges: DataFrame, cut: Callable[..., np.ndarray], length: int) -> DataFrame:
+    """Pieces that ``cut`` makes of the given ranges and whose bytes occur at least twice among them; one of each kind leads."""
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = SpanHashes()
         for batch in batches:
-            batch = batch.filter(batch["ranges"].is_valid())
-            for row, data, offsets in text_chunks(batch["text"]):
-                ranges = batch["ranges"].slice(row, len(offsets) - 1)
+            batch = batch.filter(batch["__ranges"].is_valid())
+            for row, data, offsets in text_chunks(batch[text_col]):
                 hashes.load(data)
-                for i, some in enumerate(ranges.to_pylist()):
-                    at = np.concatenate([np.arange(r["first"], r["last"] + 1) for r in some])
-                    found = hashes.of(at + offsets[i], at + offsets[i] + length).view(np.int64)
-                    key = pa.repeat(batch["key"][row + i], len(at))
-                    yield pa.RecordBatch.from_arrays([pa.array(found), key, pa.array(at.astype(np.int32))], ["string", "key", "first"])
+                listed = batch["__ranges"].slice(row, len(offsets) - 1).to_pylist()
+                found = [np.concatenate([cut(*r.values(), length) for r in ranges]) for ranges in listed]
+                text = np.repeat(np.arange(len(found)), [len(f) for f in found])
+                found = np.concatenate(found)
+                pieces = hashes.of(found[:, 2] + offsets[text], found[:, 3] + offsets[text]).view(np.int64)
+                columns = [pa.array(pieces), *(pa.array(found[:, i].astype(np.int32)) for i in (0, 1, 4))]
+                yield pa.RecordBatch.from_arrays([*columns, batch["__key"].take(pa.array(row + text))], ["bytes", "first", "last", "whole", "key"])
 
-    return texts.mapInArrow(hashed, "string long, key long, first int")
+    listed = ranges.groupBy("key").agg(F.collect_list(F.struct("first", "last", "place")).alias("__ranges")).withColumnRenamed("key", "__key")
+    rows = keyed.join(listed, "__key", "left").mapInArrow(hashed, "bytes long, first int, last int, whole int, key long")
+    at = F.struct("key", "first", "last")
+    twice = rows.groupBy("bytes").agg(F.count("*").alias("n"), F.min(at).alias("leader")).filter("n > 1").select("bytes", "leader")
+    return rows.join(twice, "bytes").withColumn("leads", at == F.col("leader"))
 
 
 def _stored(df: DataFrame, name: str) -> DataFrame:
@@ -106,22 +137,25 @@ def _stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def repeated_starts(texts: DataFrame, length: int = LENGTH) -> DataFrame:
-    """``key`` and ``ranges`` (first, last) of the places where repeated strings start, for rows of ``key`` and ``text``."""
-    phrases = _phrases(texts, length)
+def repeated_starts(keyed: DataFrame, text_col: str, length: int = LENGTH) -> DataFrame:
+    """``__key`` and ``__ranges`` (first, last) of the places where repeated strings start, for texts with a ``__key``.
+
+    The texts are shuffled once, by key, for all steps that read them again.
+    """
+    phrases = _phrases(keyed.select(F.col("__key").alias("key"), F.col(text_col).alias("text")), length)
     seen = phrases.groupBy("trigger").agg(F.count("*").alias("n"), (F.min("phrase") != F.max("phrase")).alias("mixed"))
     shared = _stored(phrases.join(seen.filter("n > 1").select("trigger", "mixed"), "trigger"), "phrases")
     mixed = shared.filter("mixed")
-    place = F.struct("key", "first", "last")
-    distinct = _stored(mixed.groupBy("phrase").agg(F.count("*").alias("n"), F.min(place).alias("place")), "dictionary")
+    at = F.struct("key", "first", "last", "place")
+    distinct = _stored(mixed.groupBy("phrase").agg(F.count("*").alias("n"), F.min(at).alias("at")), "dictionary")
     whole = mixed.join(distinct.filter("n > 1").select("phrase"), "phrase", "left_semi")
-    ranges = F.collect_list(F.struct("place.first", "place.last")).alias("ranges")
-    strings = _strings(texts.join(distinct.groupBy("place.key").agg(ranges), "key", "left"), length)
-    twice = strings.groupBy("string").agg(F.count("*").alias("n")).filter("n > 1").select("string")
-    single = strings.join(twice, "string", "left_semi").select("key", "first", F.col("first").alias("last"))
-    found = [rows.select("key", "first", "last") for rows in (shared.filter("NOT mixed"), whole, single)]
-    found = found[0].unionByName(found[1]).unionByName(found[2])
-    return found.groupBy("key").agg(F.collect_list(F.struct("first", "last")).alias("ranges"))
+    blocks = _repeated(keyed, text_col, distinct.select("at.*"), _blocks, length)
+    leads = F.max(F.col("leads") & (F.col("whole") == 1)).alias("leads")
+    blocks = blocks.groupBy("key", "first", "last").agg(F.max("whole").alias("whole"), leads, F.lit(0).alias("place"))
+    strings = _repeated(keyed, text_col, blocks.filter("whole = 0 OR leads"), _strings, length)
+    found = [rows.select("key", "first", "last") for rows in (shared.filter("NOT mixed"), whole, blocks.filter("whole = 1"), strings)]
+    found = reduce(DataFrame.unionByName, found)
+    return found.groupBy(F.col("key").alias("__key")).agg(F.collect_list(F.struct("first", "last")).alias("__ranges"))
 
 
 @F.arrow_udf("kept binary, n_spans int")
@@ -148,12 +182,10 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     if length < TRIGGER_TEXT:
         raise ValueError(f"repeated strings must have at least {TRIGGER_TEXT} bytes")
-    text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
-    keyed = docs.withColumns({"__key": F.xxhash64(id_col, text), "__text": text})
-    texts = keyed.select(F.col("__key").alias("key"), F.col("__text").alias("text"))
-    ranges = repeated_starts(texts, length).select(F.col("key").alias("__key"), F.col("ranges").alias("__ranges"))
-    cut = keyed.join(ranges, "__key", "left").withColumn("__cut", _cut("__text", "__ranges", F.lit(length)))
-    return cut.withColumns({"kept": F.col("__cut.kept"), "n_spans": F.col("__cut.n_spans")}).drop("__key", "__text", "__ranges", "__cut")
+    text = F.col(text_col)
+    keyed = docs.withColumn("__key", F.xxhash64(id_col, F.coalesce(text, F.lit(""))))
+    cut = keyed.join(repeated_starts(keyed, text_col, length), "__key", "left").withColumn("__cut", _cut(text_col, "__ranges", F.lit(length)))
+    return cut.withColumns({"kept": F.col("__cut.kept"), "n_spans": F.col("__cut.n_spans")}).drop("__key", "__ranges", "__cut")
 
 
 def run_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
