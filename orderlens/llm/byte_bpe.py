@@ -30,7 +30,7 @@ VOCABULARY = "byte_bpe_50k.json"
 #: Unicode white space.
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 PARTS = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
-MAX_CACHED = 700_000
+MAX_CACHED = 250_000
 
 
 def byte_alphabet() -> dict[str, int]:
