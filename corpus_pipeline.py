@@ -11,6 +11,7 @@ from __future__ import annotations
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from orderlens.llm.byte_bpe import encode, load_bpe
 from orderlens.llm.decontaminate import contaminated
@@ -39,7 +40,7 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return cut.select(docs.columns)
 
 
-@F.arrow_udf("string")
+@F.arrow_udf(T.StringType())
 def _whole_characters(texts):
     return pa.array([(text or b"").decode("utf-8", errors="ignore") for text in texts.to_pylist()], pa.string())
 

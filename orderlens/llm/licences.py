@@ -41,7 +41,7 @@ def normal_lines(text: Column) -> Column:
     plain = F.regexp_replace(F.regexp_replace(F.lower(text), COPYRIGHT_LINE, ""), r"[^\p{L}\p{N}\n]+", " ")
     padded = F.concat(F.lit(" "), F.replace(plain, F.lit("\n"), F.lit(" \n ")), F.lit(" "))
     same = reduce(lambda t, pair: F.replace(t, F.lit(f" {pair[0]} "), F.lit(f" {pair[1]} ")), SPELLINGS.items(), padded)
-    return F.filter(F.transform(F.split(same, "\n"), F.btrim), lambda line: line != "")
+    return F.filter(F.transform(F.split(same, "\n"), lambda line: F.btrim(line)), lambda line: line != "")
 
 
 def digests(text: Column) -> Column:

@@ -30,6 +30,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from orderlens.llm.text_arrays import SpanHashes, text_chunks
 from orderlens.runtime import work_path
@@ -158,7 +159,7 @@ def repeated_starts(keyed: DataFrame, text_col: str, length: int = LENGTH) -> Da
     return found.groupBy(F.col("key").alias("__key")).agg(F.collect_list(F.struct("first", "last")).alias("__ranges"))
 
 
-@F.arrow_udf("kept binary, n_spans int")
+@F.arrow_udf(T.StructType().add("kept", T.BinaryType()).add("n_spans", T.IntegerType()))
 def _cut(texts: pa.Array, ranges: pa.Array, lengths: pa.Array) -> pa.Array:
     """The bytes outside repeated strings, and the number of gaps."""
     kept, spans = [], []
