@@ -30,7 +30,8 @@ VOCABULARY = "byte_bpe_50k.json"
 #: Unicode white space.
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 PARTS = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
-MAX_CACHED = 250_000
+#: Encoded parts that a worker keeps, and parts that it encodes at a time.
+MAX_CACHED, ENCODED_TOGETHER = 100_000, 4096
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -59,8 +60,10 @@ class ByteBpe:
         if len(known) + len(new) > MAX_CACHED:
             known.clear()
             new = list({p for some in parts for p in some})
-        found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        known.update((p, np.array(e.ids, "<u4").tobytes()) for p, e in zip(new, found))
+        for at in range(0, len(new), ENCODED_TOGETHER):
+            some = new[at : at + ENCODED_TOGETHER]
+            found = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            known.update((p, np.array(e.ids, "<u4").tobytes()) for p, e in zip(some, found))
         return [np.frombuffer(b"".join(map(known.__getitem__, some)), "<u4") for some in parts]
 
     def decode_bytes(self, ids: np.ndarray) -> bytes:

@@ -30,7 +30,7 @@ def mix(values: np.ndarray) -> np.ndarray:
 BYTE_CODES = mix(np.arange(1, 257, dtype=np.uint64))
 
 
-def text_chunks(texts: pa.Array, size: int = 1 << 20) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def text_chunks(texts: pa.Array, size: int = 1 << 18) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Whole consecutive texts, about ``size`` bytes at a time: first row, bytes, start of each text and the end."""
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
     if not len(texts):
