@@ -35,21 +35,10 @@ from orderlens.sources.tables import order_feed
 log = logging.getLogger(__name__)
 
 
-def _publish_customers(bronze: DataFrame, base: str) -> DataFrame:
-    spark = bronze.sparkSession
-    customers = customer_metrics(bronze)
-    write_parquet(customers, f"{base}/marts/customer_metrics", partition_by=["customer_segment"])
-    stored = spark.read.schema(customers.schema).parquet(f"{base}/marts/customer_metrics").select(*customers.columns)
-    export_formats(stored, base, "customer_metrics")
-    return stored
-
-
-def _publish_products(bronze: DataFrame, base: str) -> DataFrame:
-    spark = bronze.sparkSession
-    products = product_metrics(bronze)
-    write_parquet(products, f"{base}/marts/product_metrics", partition_by=["category"])
-    stored = spark.read.schema(products.schema).parquet(f"{base}/marts/product_metrics").select(*products.columns)
-    export_formats(stored, base, "product_metrics")
+def _publish(mart: DataFrame, name: str, partition_column: str, base: str) -> DataFrame:
+    """Export a mart and store it partitioned; return the export, which also tells empty partition values from nulls."""
+    stored = export_formats(mart, base, name)
+    write_parquet(stored, f"{base}/marts/{name}", partition_by=[partition_column])
     return stored
 
 
@@ -70,8 +59,8 @@ def run_order_job(feed: DataFrame, base_path: str, parallel_outputs: int = 4) ->
 
     with ThreadPoolExecutor(max_workers=parallel_outputs) as pool:
         lake = pool.submit(build_silver_and_gold, bronze, base)
-        customers = pool.submit(_publish_customers, bronze, base)
-        products = pool.submit(_publish_products, bronze, base)
+        customers = pool.submit(_publish, customer_metrics(bronze), "customer_metrics", "customer_segment", base)
+        products = pool.submit(_publish, product_metrics(bronze), "product_metrics", "category", base)
         daily = pool.submit(write_parquet, daily_metrics(bronze), f"{base}/marts/daily_metrics")
         records = pool.submit(write_api_records, api_records_page(bronze), f"{base}/api/records")
         summary = write_business_report(bronze, customers.result(), products.result(), base)

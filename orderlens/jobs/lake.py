@@ -29,7 +29,8 @@ def build_silver_and_gold(bronze: DataFrame, base_path: str) -> DataFrame:
     base = base_path.rstrip("/")
     write_parquet(silver_orders(bronze), f"{base}/silver", partition_by=["category"])
     # Giving the schema keeps category as text; partition values are not re-inferred.
-    silver = spark.read.schema(bronze.schema).parquet(f"{base}/silver").select(*bronze.columns)
+    # Folder names cannot tell an empty value from null, and silver has no nulls.
+    silver = spark.read.schema(bronze.schema).parquet(f"{base}/silver").select(*bronze.columns).fillna("", ["category"])
     write_parquet(category_gold(silver), f"{base}/gold")
     return spark.read.parquet(f"{base}/gold")
 

@@ -10,7 +10,7 @@ from orderlens.plans.customers import customer_metrics, top_customers
 from orderlens.plans.orders import enriched_orders, uncleaned_enriched_orders
 from orderlens.plans.products import business_summary, category_performance, product_metrics, top_products
 from orderlens.runtime import work_path
-from orderlens.sinks.writers import write_csv, write_text_file
+from orderlens.sinks.writers import write_csv, write_parquet, write_text_file
 
 
 def write_business_report(
@@ -38,10 +38,12 @@ def write_business_report(
 
 
 def run_business_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    enriched = enriched_orders(spark, tables_dir)
-    return write_business_report(
-        enriched, customer_metrics(enriched), product_metrics(enriched), work_path(spark, "business_report")
-    )
+    """Clean the feed once, store the orders and write the report from the stored copy."""
+    base = work_path(spark, "business_report")
+    orders = enriched_orders(spark, tables_dir)
+    write_parquet(orders, f"{base}/orders")
+    orders = spark.read.schema(orders.schema).parquet(f"{base}/orders")
+    return write_business_report(orders, customer_metrics(orders), product_metrics(orders), base)
 
 
 def export_sql_reports(spark: SparkSession, orders: DataFrame, base_path: str) -> DataFrame:

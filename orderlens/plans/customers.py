@@ -203,7 +203,7 @@ def customer_purchase_arrays(enriched: DataFrame) -> DataFrame:
     bounded by the catalog or the calendar, not by the customer's order
     count: the timeline is collected as (date, count) runs and expanded.
     """
-    # One pre-aggregate feeds all three lists; its shuffle is computed once and reused.
+    # All three lists start from this pre-aggregate, so none of them carries single orders.
     base = enriched.groupBy("customer_id", "product_id", "category", "order_date").agg(
         F.sum("total_amount").alias("revenue"), F.count(F.lit(1)).alias("n")
     )

@@ -1,139 +1,99 @@
 """Streaming ingest of the order feed and of landed API responses.
 
 Each stream runs with a checkpoint folder, so a restart resumes from the
-last committed batch: offsets say which input files are done, the state
-store keeps what the aggregation has seen. Each batch is written to its own
-``batch_id=<n>`` folder with overwrite, so a batch that is replayed after a
-failure replaces its own output instead of adding to it.
-
-Current orders: a streaming aggregation keeps, per order_id, the preferred
-valid version seen so far (the same preference as batch cleaning), so the
-result does not depend on how rows are split into batches. Every batch
-emits the keys it touched with their new preferred version; the current
-table is the latest emitted version per key.
-
-Category revenue: a stateful operator per order_id keeps the order's
-current version in the stream state. When an arrival replaces it, the
-operator emits a retraction of the old version and an addition of the new
-one; each batch folds the net change per category into the previous
-category table. No batch reads the history of earlier batches.
+last committed batch.
+
+Current orders are a stored table with one row per order_id. A batch is
+merged into it with the same version preference as batch cleaning, so the
+result does not depend on how rows are split into batches. The table is cut
+into blocks of neighbouring order ids, and a batch rewrites only the blocks
+that hold its orders: its cost follows the orders it touches, not the number
+of earlier batches. Category totals are kept per block, from the merged rows
+of that block, so a corrected order needs no bookkeeping of its old amount.
+
+A merge is first stored whole and then put in place block by block. A batch
+that is replayed after a failure finishes from the stored merge.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from orderlens.operators.cleaning import enrich_orders, require_keys, require_positive, version_preference
+from orderlens.operators.cleaning import clean_orders, enrich_orders
+from orderlens.runtime import path_exists, work_path
 from orderlens.schema import ORDER_FEED_COLUMNS, ORDER_FEED_SCHEMA
-from orderlens.runtime import work_path
 from orderlens.sources import payloads
-from orderlens.streaming.versions import AMOUNT_TYPE, CHANGE_SCHEMA, VERSION_FIELDS, VERSION_STATE, replace_versions
 from orderlens.sources.tables import table_path
 
 _BATCH = "batch_id"
+_BLOCK = "id_block"
+#: Blocks of a current-orders table, at most; orders whose ids differ only in the last characters share one.
+MAX_BLOCKS, BLOCK_ID_CHARS = 4096, 6
+
+_ORDER_DDL = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in ORDER_FEED_SCHEMA.fields)
 
 
 def _batch_folder(path: str, batch_id: int) -> str:
     return f"{path.rstrip('/')}/{_BATCH}={batch_id}"
 
 
-def _read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """All committed batch folders of a table, with their batch_id."""
-    return spark.read.schema(f"{schema}, {_BATCH} long").parquet(path)
+def _id_block() -> Column:
+    leading = F.expr(f"left(order_id, greatest(length(order_id) - {BLOCK_ID_CHARS}, 0))")
+    return F.pmod(F.xxhash64(leading), F.lit(MAX_BLOCKS)).cast("int")
 
 
-def preferred_versions(stream: DataFrame) -> DataFrame:
-    """Streaming aggregate: per order_id the preferred valid version seen so far."""
-    others = [c for c in ORDER_FEED_COLUMNS if c != "order_id"]
-    valid = require_positive(require_keys(stream))
-    best = F.min(F.struct(version_preference().alias("pref"), F.struct(*others).alias("row")))
-    return valid.groupBy("order_id").agg(best.alias("best")).select(
-        "order_id", *[F.col(f"best.row.{c}").alias(c) for c in others]
-    )
-
-
-_ORDER_DDL = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in ORDER_FEED_SCHEMA.fields)
-
+def _replace_blocks(rows: DataFrame, path: str) -> None:
+    """Write rows in place of the blocks they belong to; other blocks stay."""
+    rows.hint("rebalance", _BLOCK).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(_BLOCK).parquet(path)
 
-def current_orders(spark: SparkSession, changes_path: str) -> DataFrame:
-    """The latest emitted version of every order in a changes table, enriched."""
-    changes = _read_batches(spark, changes_path, _ORDER_DDL)
-    others = [c for c in ORDER_FEED_COLUMNS if c != "order_id"]
-    latest = changes.groupBy("order_id").agg(F.max_by(F.struct(*others), F.col(_BATCH)).alias("row"))
-    return enrich_orders(latest.select("order_id", *[F.col(f"row.{c}").alias(c) for c in others]))
 
+def merge_orders(batch: DataFrame, batch_id: int, root: str) -> None:
+    """Merge raw order rows into the current orders and category totals under ``root``.
 
-def _start(df: DataFrame, sink, checkpoint: str, available_now: bool):
-    writer = df.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
-
-
-def stream_current_orders(stream: DataFrame, changes_path: str, checkpoint: str, available_now: bool = True):
-    """Start the upsert stream of current orders.
+    Merging the same batch again changes nothing.
+    """
+    spark, orders = batch.sparkSession, f"{root}/orders"
+    merged = _batch_folder(f"{root}/merged", batch_id)
+    if not path_exists(spark, f"{merged}/_SUCCESS"):
+        arrived = clean_orders(batch).withColumn(_BLOCK, _id_block())
+        if path_exists(spark, orders):
+            # At most MAX_BLOCKS numbers; as literals they prune the folders that are read.
+            touched = [r[0] for r in arrived.select(_BLOCK).distinct().collect()]
+            stored = spark.read.schema(f"{_ORDER_DDL}, {_BLOCK} int").parquet(orders).filter(F.col(_BLOCK).isin(touched))
+            arrived = clean_orders(arrived.unionByName(stored).drop(_BLOCK)).withColumn(_BLOCK, _id_block())
+        arrived.write.mode("overwrite").parquet(merged)
+    rows = spark.read.schema(f"{_ORDER_DDL}, {_BLOCK} int").parquet(merged)
+    _replace_blocks(rows, orders)
+    revenue = F.sum(F.col("quantity") * F.col("price")).alias("revenue")
+    _replace_blocks(rows.groupBy(_BLOCK, "category").agg(F.count("*").alias("orders"), revenue), f"{root}/categories")
+
+
+def stream_orders(stream: DataFrame, root: str, checkpoint: str, available_now: bool = True):
+    """Start the stream that keeps current orders and category totals under ``root``.
 
     Returns the running query; with ``available_now`` it stops when the
-    input present at start is processed.
+    input present at start is processed. The folders in ``<root>/merged`` are
+    only needed until their batch is committed.
     """
+    root = root.rstrip("/")
+    writer = stream.writeStream.foreachBatch(lambda batch, batch_id: merge_orders(batch, batch_id, root))
+    writer = writer.option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_batch_folder(changes_path, batch_id))
-
-    return _start(preferred_versions(stream), upsert, checkpoint, available_now)
 
+def current_orders(spark: SparkSession, root: str) -> DataFrame:
+    """The stored current orders, one row per order_id, enriched."""
+    stored = spark.read.schema(f"{_ORDER_DDL}, {_BLOCK} int").parquet(f"{root}/orders")
+    return enrich_orders(stored.select(*ORDER_FEED_COLUMNS))
 
-def stream_category_revenue(stream: DataFrame, category_path: str, checkpoint: str, available_now: bool = True):
-    """Start the stream that keeps orders and revenue per category, counting each order's newest valid version."""
-    spark = stream.sparkSession
-    valid = require_positive(require_keys(stream)).select(
-        "order_id",
-        F.unix_micros("loaded_at").alias("loaded_us"),
-        F.unix_date("order_date").alias("date_days"),
-        *VERSION_FIELDS[2:],
-    )
-    changes = valid.groupBy("order_id").applyInPandasWithState(
-        replace_versions, CHANGE_SCHEMA, VERSION_STATE, "update", GroupStateTimeout.NoTimeout
-    )
 
-    def fold(batch: DataFrame, batch_id: int) -> None:
-        delta = batch.select("category", "orders", F.col("revenue").cast(AMOUNT_TYPE).alias("revenue"))
-        previous = _latest_categories(spark, category_path, batch_id)
-        if previous is not None:
-            delta = delta.unionByName(previous)
-        totals = (
-            delta.groupBy("category")
-            .agg(F.sum("orders").alias("orders"), F.sum("revenue").cast(AMOUNT_TYPE).alias("revenue"))
-            .filter(F.col("orders") > 0)
-        )
-        totals.write.mode("overwrite").parquet(_batch_folder(category_path, batch_id))
-
-    return _start(changes, fold, checkpoint, available_now)
-
-
-def _latest_categories(spark: SparkSession, category_path: str, batch_id: int) -> DataFrame | None:
-    """The category table written by the newest batch before ``batch_id``, if any."""
-    try:
-        tables = _read_batches(spark, category_path, f"category string, orders long, revenue {AMOUNT_TYPE}")
-        latest = tables.filter(F.col(_BATCH) < batch_id).agg(F.max(_BATCH)).first()[0]
-    except AnalysisException:
-        return None
-    if latest is None:
-        return None
-    return tables.filter(F.col(_BATCH) == latest).drop(_BATCH)
-
-
-def category_totals(spark: SparkSession, category_path: str) -> DataFrame:
-    """The newest category table: orders and revenue per exact category value."""
-    tables = _read_batches(spark, category_path, f"category string, orders long, revenue {AMOUNT_TYPE}")
-    newest = tables.agg(F.max(_BATCH).alias("b"))
-    return (
-        tables.join(newest, tables[_BATCH] == newest["b"])
-        .select("category", "orders", F.col("revenue").cast("double").alias("revenue"))
-        .orderBy(F.col("revenue").desc())
-    )
+def category_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Orders and revenue per exact category value, greatest revenue first."""
+    blocks = spark.read.schema(f"category string, orders long, revenue double, {_BLOCK} int").parquet(f"{root}/categories")
+    totals = blocks.groupBy("category").agg(F.sum("orders").alias("orders"), F.sum("revenue").alias("revenue"))
+    return totals.orderBy(F.desc("revenue"))
 
 
 def stream_payload_records(stream: DataFrame, table: str, checkpoint: str, available_now: bool = True):
@@ -148,7 +108,7 @@ def stream_payload_records(stream: DataFrame, table: str, checkpoint: str, avail
 
 
 def payload_records(spark: SparkSession, table: str) -> DataFrame:
-    records = _read_batches(spark, table, ", ".join(f"{n} {t}" for n, t in _RECORD_DDL))
+    records = spark.read.schema(", ".join(f"{n} {t}" for n, t in _RECORD_DDL)).parquet(table)
     return records.select(*payloads.RECORD_COLUMNS)
 
 
@@ -205,20 +165,19 @@ def responses_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     return reader.parquet(stream_source_path(spark, path))
 
 
-def run_order_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _streamed_orders(spark: SparkSession, tables_dir: str) -> str:
     root = work_path(spark, "order_stream")
-    q = stream_current_orders(order_feed_stream(spark, table_path(tables_dir, "order_feed")), f"{root}/changes", f"{root}/checkpoint")
-    q.awaitTermination()
-    return current_orders(spark, f"{root}/changes")
+    feed = order_feed_stream(spark, table_path(tables_dir, "order_feed"))
+    stream_orders(feed, f"{root}/tables", f"{root}/checkpoint").awaitTermination()
+    return f"{root}/tables"
+
+
+def run_order_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return current_orders(spark, _streamed_orders(spark, tables_dir))
 
 
 def run_stream_category_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
-    root = work_path(spark, "category_stream")
-    q = stream_category_revenue(
-        order_feed_stream(spark, table_path(tables_dir, "order_feed")), f"{root}/categories", f"{root}/checkpoint"
-    )
-    q.awaitTermination()
-    return category_totals(spark, f"{root}/categories")
+    return category_totals(spark, _streamed_orders(spark, tables_dir))
 
 
 def run_payload_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,8 +6,10 @@ import datetime as dt
 import json
 import os
 
+from pyspark.sql import functions as F
 
 from orderlens.jobs import batch, exports, lake, reports as report_jobs
+from orderlens.operators.cleaning import clean_orders, enrich_orders
 from orderlens.plans import customers, orders, products, reports, trends
 from orderlens.schema import ENRICHED_COLUMNS
 from orderlens.sources.tables import order_feed
@@ -32,6 +34,22 @@ def test_layered_lake_round_trip_and_rerun(spark, tmp_path):
     assert any(name.startswith("category=") for name in os.listdir(f"{base}/silver"))
 
 
+def test_empty_and_padded_categories_survive_partitioned_writes(spark, tmp_path):
+    tables = os.path.join(data_root(), "odd")
+    feed = order_feed(spark, tables).withColumn(
+        "category", F.when(F.col("quantity") == 1, "").when(F.col("quantity") == 2, " Toys ").otherwise(F.col("category"))
+    )
+    base = str(tmp_path / "job")
+    batch.run_order_job(feed, base)
+    enriched = enrich_orders(clean_orders(feed))
+    gold, metrics = products.category_gold(products.silver_orders(enriched)), products.product_metrics(enriched)
+    assert "" in {r.category for r in gold.collect()}
+    _same(spark.read.parquet(f"{base}/gold"), gold)
+    exported = f"{base}/exports/product_metrics"
+    _same(spark.read.schema(metrics.schema).parquet(f"{exported}_parquet"), metrics)
+    _same(spark.read.schema(metrics.schema).json(f"{exported}_json"), metrics)
+
+
 def test_business_report_files(spark, tmp_path):
     tables = os.path.join(data_root(), "sf0.01")
     enriched = orders.enriched_orders(spark, tables)
