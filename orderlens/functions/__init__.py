@@ -1,21 +1 @@
-"""Column expressions shared by the operators."""
-
-from orderlens.functions.expressions import (
-    age_band,
-    band,
-    growth_pct,
-    order_amount,
-    value_segment,
-    whole_months_between,
-    year_month,
-)
-
-__all__ = [
-    "age_band",
-    "band",
-    "growth_pct",
-    "order_amount",
-    "value_segment",
-    "whole_months_between",
-    "year_month",
-]
+"""Column expressions and JSON checks shared by the operators."""

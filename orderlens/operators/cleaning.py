@@ -16,6 +16,7 @@ from __future__ import annotations
 import logging
 import threading
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -169,6 +170,22 @@ def cleaning_audit(raw: DataFrame) -> DataFrame:
     )
 
 
+def rejected_orders(raw: DataFrame) -> DataFrame:
+    """Every row that :func:`clean_orders` removes, with the first reason that applies.
+
+    Reasons: ``missing_key``, ``invalid_amount``, and ``superseded`` for a
+    valid row whose order keeps another one. Repeated rows count one by one,
+    so these rows and the cleaned ones together are exactly ``raw``.
+    """
+    keyed = require_keys(raw)
+    no_key = reduce(Column.__or__, [F.col(k).isNull() for k in KEY_COLUMNS])
+    valid_amount = (F.col("quantity") > 0) & (F.col("price") > 0) & ~F.isnan("price")
+    invalid = keyed.filter(~F.coalesce(valid_amount, F.lit(False)))
+    superseded = require_positive(keyed).exceptAll(clean_orders(raw))
+    reasons = {"missing_key": raw.filter(no_key), "invalid_amount": invalid, "superseded": superseded}
+    return reduce(DataFrame.unionByName, [rows.withColumn("reject_reason", F.lit(reason)) for reason, rows in reasons.items()])
+
+
 def drop_incomplete_rows(df: DataFrame) -> DataFrame:
     """Rows without a null in any column and without a NaN in any float column."""
     return df.dropna(how="any")

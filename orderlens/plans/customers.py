@@ -60,6 +60,27 @@ def customer_metrics(
     )
 
 
+def customer_metrics_by_id(enriched: DataFrame, high: float = VALUE_SEGMENT_HIGH, medium: float = VALUE_SEGMENT_MEDIUM) -> DataFrame:
+    """Customer metrics with one row per customer_id; age and gender are those of its latest order."""
+    buyer = F.struct("customer_age", "customer_gender")
+    latest = enriched.groupBy("customer_id").agg(F.max_by(buyer, F.struct("order_date", "order_id")).alias("buyer"))
+    metrics = customer_metrics(enriched, ["customer_id"], high, medium)
+    return metrics.join(latest, "customer_id").select("customer_id", "buyer.*", *metrics.columns[1:])
+
+
+def churn_risk(enriched: DataFrame, as_of: dt.date = AS_OF, days: int = 90) -> DataFrame:
+    """Customers whose latest order lies more than ``days`` days before ``as_of``, with their orders and spend."""
+    customers = enriched.groupBy("customer_id").agg(
+        F.max("order_date").alias("last_order_date"),
+        F.count("*").alias("total_orders"),
+        F.sum("total_amount").alias("total_spent"),
+    )
+    since = F.date_diff(F.lit(as_of), "last_order_date")
+    return customers.filter(since > days).select(
+        "customer_id", "last_order_date", since.alias("days_since_last_order"), "total_orders", "total_spent"
+    )
+
+
 def customer_value_segments(
     enriched: DataFrame, high: float = VALUE_SEGMENT_HIGH, medium: float = VALUE_SEGMENT_MEDIUM
 ) -> DataFrame:
@@ -352,6 +373,14 @@ def run_customer_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return customer_metrics(enriched_orders(spark, tables_dir))
 
 
+def run_customer_metrics_by_id(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customer_metrics_by_id(enriched_orders(spark, tables_dir))
+
+
+def run_churn_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return churn_risk(enriched_orders(spark, tables_dir))
+
+
 def run_value_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
     return customer_value_segments(enriched_orders(spark, tables_dir))
 
@@ -415,6 +444,26 @@ FROM ({ENRICHED_ORDERS_SQL})
 GROUP BY customer_id, customer_age, customer_gender
 """
 
+CUSTOMER_METRICS_BY_ID_SQL = f"""
+SELECT customer_id,
+       (list(customer_age ORDER BY order_date DESC NULLS LAST, order_id DESC))[1] AS customer_age,
+       (list(customer_gender ORDER BY order_date DESC NULLS LAST, order_id DESC))[1] AS customer_gender,
+       CAST(count(*) AS BIGINT) AS total_orders,
+       sum(total_amount) AS total_spent,
+       sum(total_amount) / count(*) AS avg_order_value,
+       max(order_date) AS last_order_date,
+       CAST(count(DISTINCT product_id) AS BIGINT) AS unique_products,
+       {SEGMENT_SQL_EXPR} AS customer_segment
+FROM ({ENRICHED_ORDERS_SQL}) GROUP BY customer_id
+"""
+
+CHURN_RISK_SQL = f"""
+SELECT customer_id, max(order_date) AS last_order_date,
+       CAST(DATE '2024-12-31' - max(order_date) AS INTEGER) AS days_since_last_order,
+       CAST(count(*) AS BIGINT) AS total_orders, sum(total_amount) AS total_spent
+FROM ({ENRICHED_ORDERS_SQL}) GROUP BY customer_id HAVING max(order_date) < DATE '2024-12-31' - 90
+"""
+
 VALUE_SEGMENT_SQL = f"""
 SELECT customer_id, sum(total_amount) AS total_spent, {SEGMENT_SQL_EXPR} AS customer_segment
 FROM ({ENRICHED_ORDERS_SQL}) GROUP BY customer_id

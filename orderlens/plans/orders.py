@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators import cleaning
+from orderlens.runtime import work_path
+from orderlens.sinks.writers import write_parquet
 from orderlens.sources.tables import order_feed
 
 
@@ -42,6 +44,13 @@ def run_cleaning_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.cleaning_audit(order_feed(spark, tables_dir))
 
 
+def run_rejected_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the rows that cleaning removes as a quarantine table, and return it."""
+    rejected, path = cleaning.rejected_orders(order_feed(spark, tables_dir)), work_path(spark, "rejected_orders")
+    write_parquet(rejected, path)
+    return spark.read.schema(rejected.schema).parquet(path)
+
+
 def run_drop_incomplete_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.drop_incomplete_rows(order_feed(spark, tables_dir))
 
@@ -107,6 +116,14 @@ SELECT {FEED_COLUMNS_SQL} FROM (
 ) WHERE version_rank = 1
 """
 
+REJECTED_ORDERS_SQL = f"""
+SELECT {FEED_COLUMNS_SQL}, CASE
+    WHEN order_id IS NULL OR customer_id IS NULL OR product_id IS NULL THEN 'missing_key'
+    WHEN (quantity > 0 AND price > 0 AND NOT isnan(price)) IS NOT TRUE THEN 'invalid_amount'
+    ELSE 'superseded' END AS reject_reason
+FROM (SELECT {FEED_COLUMNS_SQL} FROM order_feed EXCEPT ALL {CLEAN_ORDERS_SQL})
+"""
+
 AGE_BAND_SQL_EXPR = "CASE WHEN customer_age < 25 THEN 'Young' WHEN customer_age < 35 THEN 'Adult' ELSE 'Senior' END"
 
 ENRICHMENT_SQL_EXPRS = f"""

@@ -37,25 +37,4 @@ ENRICHMENT_COLUMNS = [
 ]
 ENRICHED_COLUMNS = ORDER_FEED_COLUMNS + ENRICHMENT_COLUMNS
 
-# Every field of an order record as text, the shape XML payloads decode to.
-ORDER_TEXT_SCHEMA = T.StructType([T.StructField(n, T.StringType(), True) for n in ORDER_FIELD_NAMES])
-
 KEY_COLUMNS = ["order_id", "customer_id", "product_id"]
-
-CUSTOMERS_SCHEMA = T.StructType(
-    [
-        T.StructField("customer_id", T.StringType(), True),
-        T.StructField("customer_name", T.StringType(), True),
-        T.StructField("customer_email", T.StringType(), True),
-        T.StructField("customer_region", T.StringType(), True),
-    ]
-)
-
-PRODUCTS_SCHEMA = T.StructType(
-    [
-        T.StructField("product_id", T.StringType(), True),
-        T.StructField("product_name", T.StringType(), True),
-        T.StructField("category", T.StringType(), True),
-        T.StructField("supplier_name", T.StringType(), True),
-    ]
-)

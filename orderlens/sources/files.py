@@ -35,10 +35,16 @@ def read_csv(
 
 
 def read_json_lines(
-    spark: SparkSession, path: str, schema: T.StructType | None = ORDER_SCHEMA, **options: str
+    spark: SparkSession, path: str, schema: T.StructType | None = ORDER_SCHEMA, bad_record: str | None = None, **options: str
 ) -> DataFrame:
-    """JSON Lines files; a given schema, or one inferred from the data when ``schema`` is None."""
+    """JSON Lines files; a given schema, or one inferred from the data when ``schema`` is None.
+
+    ``bad_record`` names a column, added to a given schema, for the text of lines that do not parse.
+    """
     reader = spark.read.options(**_JSON_OPTIONS).options(**options)
+    if schema is not None and bad_record:
+        schema = T.StructType([*schema.fields, T.StructField(bad_record, T.StringType())])
+        reader = reader.option("columnNameOfCorruptRecord", bad_record)
     return reader.json(path) if schema is None else reader.schema(schema).json(path)
 
 

@@ -1,8 +1,9 @@
 """Fetch pages from a REST endpoint on the executors and land the responses.
 
-A table of requests (request_id, url, method) is split over tasks; each task
-sends its requests through a transport and returns one row per response. The
-number of partitions bounds the number of concurrent connections. Task
+A table of requests (request_id, url, method, and optionally an encoded query
+string) is dealt over ``concurrency`` tasks; each task sends its requests one
+by one through a transport and returns one row per response, with the format
+that the decoders of :mod:`orderlens.sources.payloads` look at. Task
 retries repeat requests, so only idempotent methods run unless
 ``allow_unsafe_methods`` is set. Credentials stay in the task closure and
 never appear in columns or plans. Land the responses (write them) before
@@ -16,18 +17,20 @@ import datetime as dt
 import hashlib
 import sys
 import urllib.error
+import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.runtime import work_path
+from orderlens.sources.tables import api_responses
 
 RESPONSE_SCHEMA = (
-    "request_id long, url string, method string, requested_at timestamp, http_status int, body string"
+    "request_id long, url string, method string, response_format string, requested_at timestamp, http_status int, body string"
 )
 SAFE_METHODS = {"GET", "HEAD"}
 
@@ -35,48 +38,67 @@ SAFE_METHODS = {"GET", "HEAD"}
 # library, pandas and pyarrow, not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-Transport = Callable[[str, str, dict], tuple[int, str]]
+#: Takes method, url and headers; returns status, response format (json, xml or stream) and body.
+Transport = Callable[[str, str, dict], tuple[int, str, str]]
+#: Folders of recorded responses.
+RECORDED_GROUPS = 256
+
+
+def format_of(content_type: str) -> str:
+    """The response format that a Content-Type header stands for."""
+    kind = content_type.lower()
+    if "xml" in kind:
+        return "xml"
+    return "stream" if any(name in kind for name in ("ndjson", "jsonl", "json-seq", "stream")) else "json"
 
 
 class HttpTransport:
-    """Plain HTTP(S) with a timeout; returns (status, body text) for every status."""
+    """Plain HTTP(S) with a timeout; answers every status with the format of its Content-Type."""
 
     def __init__(self, timeout: float = 30.0) -> None:
         self.timeout = timeout
 
-    def __call__(self, method: str, url: str, headers: dict) -> tuple[int, str]:
+    def __call__(self, method: str, url: str, headers: dict) -> tuple[int, str, str]:
         req = urllib.request.Request(url, method=method, headers=headers)
         try:
             with urllib.request.urlopen(req, timeout=self.timeout) as resp:
-                return resp.status, resp.read().decode("utf-8", errors="replace")
+                return self._answer(resp.status, resp)
         except urllib.error.HTTPError as err:
-            return err.code, err.read().decode("utf-8", errors="replace")
+            return self._answer(err.code, err)
+
+    def _answer(self, status: int, response) -> tuple[int, str, str]:
+        kind = format_of(response.headers.get("Content-Type", ""))
+        return status, kind, response.read().decode("utf-8", errors="replace")
 
 
 def response_key(method: str, url: str) -> str:
     """Stable key of a request, used to file recorded responses."""
-    return hashlib.sha1(f"{method.upper()} {url}".encode()).hexdigest()
+    return hashlib.sha1(f"{method} {url}".encode()).hexdigest()
 
 
 class RecordedTransport:
-    """Answers requests from responses recorded as Parquet, partitioned by :func:`response_key`.
+    """Answers requests from responses that :func:`record_responses` stored; 404 for a request without one.
 
-    Each task reads only the folder of the request it answers.
+    A task keeps the group of responses that it read last, so requests in the
+    order of their keys read each group once.
     """
 
     def __init__(self, root: str) -> None:
         self.root = root.rstrip("/")
+        self.group, self.answers = None, {}
 
-    def __call__(self, method: str, url: str, headers: dict) -> tuple[int, str]:
+    def __call__(self, method: str, url: str, headers: dict) -> tuple[int, str, str]:
         import pyarrow.parquet as pq
+        from pyarrow.fs import FileSystem, FileType
 
-        folder = f"{self.root}/key={response_key(method, url)}"
-        try:
-            table = pq.read_table(folder, columns=["request_id", "http_status", "body"]).to_pandas()
-        except (FileNotFoundError, OSError):
-            return 404, "not recorded"
-        first = table.sort_values("request_id").iloc[0]
-        return int(first["http_status"]), str(first["body"])
+        key = response_key(method, url)
+        group = int(key[:8], 16) % RECORDED_GROUPS
+        if group != self.group:
+            store, folder = FileSystem.from_uri(f"{self.root}/key_group={group}")
+            found = store.get_file_info(folder).type != FileType.NotFound
+            rows = pq.read_table(folder, filesystem=store, partitioning=None).to_pylist() if found else []
+            self.group, self.answers = group, {r["key"]: (r["http_status"], r["response_format"], r["body"]) for r in rows}
+        return self.answers.get(key, (404, "json", "not recorded"))
 
 
 def basic_auth_header(auth: tuple[str, str] | dict | None) -> dict:
@@ -97,33 +119,47 @@ def fetch_responses(
     transport: Transport | None = None,
     auth: tuple[str, str] | dict | None = None,
     headers: dict | None = None,
+    params: dict | None = None,
+    response_format: str | None = None,
+    concurrency: int = 8,
     allow_unsafe_methods: bool = False,
 ) -> DataFrame:
-    """One response row per request row, fetched on the executors."""
+    """One response row per request row, fetched on the executors.
+
+    A request may carry its own encoded ``query`` string; ``params`` are added
+    to every request. ``response_format`` overrides the format that the server
+    states. At most ``concurrency`` requests run at the same time.
+    """
     send = transport or HttpTransport()
     base_headers = {**(headers or {}), **basic_auth_header(auth)}
+    common = urllib.parse.urlencode(params or {})
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for rid, url, method in zip(batch["request_id"], batch["url"], batch["method"]):
-                m = (method or "GET").upper()
-                if m not in SAFE_METHODS and not allow_unsafe_methods:
-                    raise ValueError(f"request {rid}: method {m} is not idempotent; pass allow_unsafe_methods")
+            for rid, address, method, query in zip(*(batch[c] for c in ("request_id", "url", "method", "query"))):
+                method = method or "GET"
+                if method.upper() not in SAFE_METHODS and not allow_unsafe_methods:
+                    raise ValueError(f"request {rid}: method {method} is not idempotent; pass allow_unsafe_methods")
+                parts = [p for p in (query, common or None) if p is not None]
+                url = address + ("&" if "?" in address else "?") + "&".join(parts) if parts else address
                 at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-                status, body = send(m, url, dict(base_headers))
-                rows.append((rid, url, m, at, status, body))
-            yield pd.DataFrame(rows, columns=["request_id", "url", "method", "requested_at", "http_status", "body"])
+                status, kind, body = send(method, url, dict(base_headers))
+                rows.append((rid, url, method, response_format or kind, at, status, body))
+            yield pd.DataFrame(rows, columns=["request_id", "url", "method", "response_format", "requested_at", "http_status", "body"])
 
-    return requests.select("request_id", "url", "method").mapInPandas(fetch, RESPONSE_SCHEMA)
+    query = F.col("query") if "query" in requests.columns else F.lit(None).cast("string").alias("query")
+    return requests.select("request_id", "url", "method", query).repartition(concurrency).mapInPandas(fetch, RESPONSE_SCHEMA)
 
 
 def record_responses(responses: DataFrame, root: str) -> None:
-    """File landed responses by request key for :class:`RecordedTransport`."""
-    key = F.sha1(F.concat_ws(" ", F.upper("method"), F.col("url")))
-    responses.select(key.alias("key"), "request_id", "http_status", "body").write.mode("overwrite").partitionBy(
-        "key"
-    ).parquet(root)
+    """Store the newest landed response of each method and url for :class:`RecordedTransport`."""
+    answer = F.struct("http_status", "response_format", "body")
+    newest = responses.groupBy("method", "url").agg(F.max_by(answer, F.struct("requested_at", "request_id")).alias("answer"))
+    key = F.sha1(F.concat_ws(" ", "method", "url"))
+    group = F.conv(F.substring("key", 1, 8), 16, 10).cast("long") % RECORDED_GROUPS
+    rows = newest.select(key.alias("key"), "answer.*").withColumn("key_group", group)
+    rows.repartition("key_group").write.mode("overwrite").partitionBy("key_group").parquet(root)
 
 
 def land_responses(responses: DataFrame, path: str) -> DataFrame:
@@ -132,12 +168,19 @@ def land_responses(responses: DataFrame, path: str) -> DataFrame:
     return responses.sparkSession.read.schema(RESPONSE_SCHEMA).parquet(path)
 
 
-def run_rest_fetch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Re-fetch every landed request through a transport that replays the recorded responses."""
-    from orderlens.sources.tables import api_responses
+def split_query(url_col: str = "url") -> dict[str, Column]:
+    """``url`` up to its first question mark, and ``query`` after it (null without one)."""
+    at = F.instr(url_col, "?")
+    return {
+        "query": F.when(at > 0, F.substring(url_col, at + 1, F.length(url_col))),
+        "url": F.when(at > 0, F.substring(url_col, F.lit(1), at - 1)).otherwise(F.col(url_col)),
+    }
 
+
+def run_rest_fetch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fetch every landed request again through a transport that replays the recorded responses."""
     landed = api_responses(spark, tables_dir)
     recorded = work_path(spark, "recorded_responses")
     record_responses(landed, recorded)
-    fetched = fetch_responses(landed, RecordedTransport(recorded), allow_unsafe_methods=True)
+    fetched = fetch_responses(landed.select("request_id", "url", "method"), RecordedTransport(recorded), allow_unsafe_methods=True)
     return land_responses(fetched, work_path(spark, "fetched_responses"))

@@ -6,8 +6,11 @@ import base64
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
-from orderlens.sources import rest
+from orderlens.sources import ingest, payloads, rest
+from orderlens.sources.tables import api_responses
+from tests.compare import assert_same_rows, rows_of_spark
 
 
 class EchoTransport:
@@ -15,8 +18,8 @@ class EchoTransport:
 
     def __call__(self, method, url, headers):
         if "missing" in url:
-            return 404, "not found"
-        return 200, f"{method} {url} {headers.get('Authorization', '')}"
+            return 404, "json", "not found"
+        return 200, "json", f"{method} {url} {headers.get('Authorization', '')}"
 
 
 def _requests(spark, rows):
@@ -45,14 +48,33 @@ def test_non_idempotent_methods_are_opt_in(spark):
     assert rest.fetch_responses(df, EchoTransport(), allow_unsafe_methods=True).count() == 1
 
 
-def test_recorded_transport_replays_landed_responses(spark, sf001, tmp_path):
-    from orderlens.sources.tables import api_responses
-
-    landed = api_responses(spark, sf001)
-    rest.record_responses(landed, str(tmp_path / "rec"))
-    fetched = rest.fetch_responses(landed, rest.RecordedTransport(str(tmp_path / "rec")), allow_unsafe_methods=True)
-    got = {r.request_id: (r.http_status, r.body) for r in fetched.collect()}
-    first = {}
-    for r in sorted(landed.collect(), key=lambda r: r.request_id):
-        first.setdefault((r.method, r.url), (r.http_status, r.body))
-    assert got == {r.request_id: first[(r.method, r.url)] for r in landed.collect()}
+def test_query_parameters_and_formats(spark):
+    df = _requests(spark, [(1, "http://api.example/orders", "GET")]).withColumn("query", F.lit("page=2"))
+    [row] = rest.fetch_responses(df, EchoTransport(), params={"since": "a b"}, response_format="xml").collect()
+    assert (row.url, row.response_format) == ("http://api.example/orders?page=2&since=a+b", "xml")
+    kinds = ["application/xml", "application/x-ndjson", "application/json; charset=utf-8", ""]
+    assert [rest.format_of(k) for k in kinds] == ["xml", "stream", "json", "json"]
+
+
+def test_fetched_pages_decode_to_the_newest_recorded_orders(spark, odd, tmp_path):
+    stored = api_responses(spark, odd)
+    newest = {}
+    for r in sorted(stored.collect(), key=lambda r: (r.requested_at, r.request_id)):
+        newest[(r.method, r.url)] = r
+    keep = stored.filter(F.col("request_id").isin([r.request_id for r in newest.values()])).dropDuplicates(["request_id"])
+    want = payloads.api_order_records(keep).join(keep.select("request_id", "method", "url"), "request_id")
+    got = ingest.run_rest_order_ingest(spark, odd)
+    assert_same_rows(rows_of_spark(got), rows_of_spark(want.select(got.columns)))
+
+
+def test_failed_requests_are_reported(spark, tmp_path):
+    class Orders:
+        def __call__(self, method, url, headers):
+            return (200, "json", '[{"order_id": "O1"}, {"order_id": "O2"}]') if "page=1" in url else (503, "json", "busy")
+
+    rows = [("GET", "http://api.example/orders", f"page={i}") for i in (1, 2)]
+    requests = spark.createDataFrame(rows, "method string, url string, query string")
+    found = ingest.fetch_api_orders(requests, str(tmp_path), transport=Orders(), concurrency=2)
+    assert sorted((r.url, r.record_no, r.order_id) for r in found.collect()) == [
+        ("http://api.example/orders?page=1", 1, "O1"), ("http://api.example/orders?page=1", 2, "O2")]
+    assert [tuple(r) for r in spark.read.parquet(f"{tmp_path}/failed").collect()] == [("GET", "http://api.example/orders?page=2", 503)]
