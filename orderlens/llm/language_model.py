@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 from orderlens.llm.text_arrays import LOWER_ASCII, SpanHashes, text_chunks, word_bounds
 from orderlens.sources.tables import read_table
 
-#: Words with a restaurant of their own; at most 254. They are found in a sample of this many texts.
-CONTEXTS, CONTEXT_TEXTS = 63, 1000
+#: Words with a restaurant of their own; at most 254.
+CONTEXTS = 63
 DISCOUNT, STRENGTH = 0.75, 10.0
 SWEEPS, AVERAGED = 6, 3
 #: Share of the parent's base distribution for all words that were never seen; the seen ones share the rest.
@@ -157,13 +157,19 @@ def _learn_totals(docs: DataFrame, contexts: np.ndarray, shards: int) -> np.ndar
 
 
 def _frequent_words(docs: DataFrame) -> np.ndarray:
-    """Sorted hashes of the most frequent words in a sample of the texts to learn from, and of the end of a text."""
-    sample = docs.filter("learn").orderBy(F.xxhash64("id"), "id").limit(CONTEXT_TEXTS)
-    words = sample.select(F.explode(F.split(F.lower("text"), r"[ \t-\r]+")).alias("word")).filter("word != ''")
-    top = words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(CONTEXTS).collect()
-    hashes = SpanHashes()
-    found = [hashes.load(data := np.frombuffer(r["word"].encode(), np.uint8)).of(np.array([0]), np.array([len(data)]))[0] for r in top]
-    return np.unique(np.array([*found, END], np.uint64))
+    """Sorted hashes of the most frequent words of all texts to learn from, and of the end of a text."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = SpanHashes()
+        for batch in batches:
+            for _, data, offsets in text_chunks(batch["text"]):
+                starts, ends, _ = word_bounds(data := LOWER_ASCII[data], offsets)
+                words, n = np.unique(hashes.load(data).of(starts, ends), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n)], ["word", "n"])
+
+    words = docs.filter("learn").select("text").mapInArrow(count, "word long, n long")
+    top = words.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(CONTEXTS).collect()
+    return np.unique(np.r_[np.array([r["word"] for r in top], np.int64).view(np.uint64), END])
 
 
 def score_texts(docs: DataFrame, learn: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
