@@ -74,4 +74,5 @@ def find_licences(docs: DataFrame, known: DataFrame, id_col: str = "doc_id", tex
 
 def run_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licences and licence notices among the documents."""
-    return find_licences(read_table(spark, tables_dir, "documents"), known_licences(spark))
+    # The list of licences is fixed and small, so it goes to every task and no document digest is shuffled.
+    return find_licences(read_table(spark, tables_dir, "documents"), F.broadcast(known_licences(spark)))
