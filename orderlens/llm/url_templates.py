@@ -1,12 +1,13 @@
 """URL filter: explicit rules first, then path templates learned per host.
 
 A template is a path in which variable segments are wildcards. The templates
-of a host form a tree that is built level by level. Where a branch has too
-many different segments, as with ids and dates, they become one wildcard.
-The other segments stay apart only while their labelled pages differ from
-those of their siblings; branches that are statistically alike are merged.
-A template is rejected if the smoothed share of blocked pages among its
-labelled pages is high. Pages that an explicit rule judges are the labels.
+of a host form a tree that is built level by level. Where a page shares its
+segment with only a small share of its branch, as with ids and dates, the
+segments are variable and become one wildcard, except those whose labels
+differ from the others'. Elsewhere segments are sections: one with labelled
+pages never shares a wildcard with one without. A template is rejected if the
+smoothed share of blocked pages among its labelled pages is high. Pages that
+an explicit rule judges are the labels.
 """
 
 from __future__ import annotations
@@ -22,12 +23,12 @@ from orderlens.sources.tables import read_table
 ANY = "*"
 #: Segments per template; what follows is one tail.
 LEVELS = 4
-#: A segment on fewer pages of its branch is variable.
+#: Segments are variable if a page's own segment holds, on average, at most this share of the branch's pages.
+VARIABLE_SHARE = 0.05
+#: A section without labels on fewer pages is not named in the template.
 MIN_PAGES = 3
-#: A branch with more different segments than this is variable.
-MAX_BRANCHES = 50
-#: Standard deviations by which a branch's blocked share must differ from its siblings' to stay apart.
-APART = 3.0
+#: Chance, for all segments of a branch together, of taking labels for different that are alike.
+ERROR = 0.01
 #: Labelled pages that the prior counts for, and its blocked share.
 PRIOR_PAGES, PRIOR_SHARE = 4.0, 0.5
 REJECT_FROM = 0.8
@@ -70,11 +71,16 @@ def matching_rule(rules: list[Rule]) -> Column:
     return F.coalesce(*cases) if cases else F.lit(None).cast("struct<rule: string, block: boolean>")
 
 
+def _surprise(found: Column, pages: Column, all_found: Column, all_pages: Column) -> Column:
+    """Minus the log of a bound on the chance to find so many or few among a segment's pages, if they are like all pages."""
+    term = lambda x, all_x: F.when(x > 0, x * F.log(x / pages * all_pages / all_x)).otherwise(0.0)
+    return term(found, all_found) + term(pages - found, all_pages - all_found)
+
+
 def path_templates(pages: DataFrame) -> DataFrame:
     """Adds ``template`` to rows of ``host``, ``path`` and ``block`` (null if not labelled).
 
-    Each level joins the pages with the segments that stay apart there; the
-    list holds at most ``MAX_BRANCHES`` of them for each branch of a host. The
+    Each level joins the pages with the segments that stay apart there. The
     pages are stored after each level.
     """
     segments = F.filter(F.split("path", "/"), lambda s: s != "")
@@ -83,12 +89,17 @@ def path_templates(pages: DataFrame) -> DataFrame:
         rows = rows.withColumn("__segment", F.get("__segments", F.lit(level)))
         labelled, blocked = F.count("block"), F.count_if("block")
         branches = rows.filter("__segment IS NOT NULL").groupBy("host", "template", "__segment").agg(F.count("*").alias("pages"), labelled.alias("n"), blocked.alias("b"))
-        parents = branches.groupBy("host", "template").agg(F.count_if(F.col("pages") >= MIN_PAGES).alias("size"), F.sum("n").alias("all_n"), F.sum("b").alias("all_b"))
-        share = (F.col("all_b") + PRIOR_PAGES * PRIOR_SHARE) / (F.col("all_n") + PRIOR_PAGES)
-        spread = F.sqrt(F.col("n") * share * (1 - share))
-        unlike = (F.col("n") == 0) | (F.abs(F.col("b") - F.col("n") * share) > APART * spread)
-        parents = parents.filter(F.col("size") <= MAX_BRANCHES)
-        apart = branches.join(parents, ["host", "template"]).filter(unlike & (F.col("pages") >= MIN_PAGES)).select("host", "template", "__segment", F.lit(True).alias("__apart"))
+        squares = F.sum(F.col("pages").cast("double") * F.col("pages"))
+        parents = branches.groupBy("host", "template").agg(
+            F.count("*").alias("size"), F.sum("pages").alias("all_pages"), F.sum("n").alias("all_n"), F.sum("b").alias("all_b"), squares.alias("squares")
+        )
+        variable = F.col("squares") <= VARIABLE_SHARE * F.col("all_pages") * F.col("all_pages")
+        surprise = lambda found, all_found: _surprise(found, F.col("pages"), all_found, F.col("all_pages"))
+        most = F.greatest(surprise(F.col("b"), F.col("all_b")), surprise(F.col("n") - F.col("b"), F.col("all_n") - F.col("all_b")))
+        one_kind = F.greatest(F.col("all_b"), F.col("all_n") - F.col("all_b"), F.col("all_pages") - F.col("all_n")) == F.col("all_pages")
+        section = (F.col("pages") >= MIN_PAGES) | ((F.col("n") > 0) & ~one_kind)
+        unlike = F.when(variable, most > F.log(F.col("size") / ERROR)).otherwise(section)
+        apart = branches.join(parents, ["host", "template"]).filter(unlike).select("host", "template", "__segment", F.lit(True).alias("__apart"))
         shown = F.when(F.col("__segment").isNull(), "").when(F.col("__apart"), F.concat(F.lit("/"), "__segment")).otherwise(f"/{ANY}")
         rows = rows.join(apart, ["host", "template", "__segment"], "left").withColumn("template", F.concat("template", shown))
         rows = cut_lineage(rows.drop("__apart"))

@@ -123,6 +123,17 @@ def test_url_rules_and_templates(spark):
     assert [(found[i].host, found[i].path, found[i].rule) for i in (18, 19, 20)] == [("", "", None), ("", "", None), ("net", "", None)]
 
 
+def test_blocked_section_does_not_block_its_siblings(spark):
+    sections = [f"http://many.com/s{i}/{j}" for i in range(60) for j in range(3)] + [f"http://many.com/de/{j}" for j in range(6)]
+    small = [f"http://small.com/{s}" for s in ("es/1", "fr/2", "fr/3", *(f"de/{j}" for j in range(8)))]
+    ids = [f"http://ads.com/x/{i}" for i in range(100, 300)]
+    rules = [url_templates.Rule("com", "/de/", True), url_templates.Rule("ads.com", "/x/1", True)]
+    pages = spark.createDataFrame(list(enumerate(sections + small + ids)), "page_id long, url string")
+    found = url_templates.judge_urls(pages, rules).collect()
+    assert {r.path for r in found if r.host != "ads.com" and r.verdict == "block"} == {f"/de/{j}" for j in range(8)}
+    assert {(r.template, r.verdict) for r in found if r.host == "ads.com"} == {("/x/*", "block")}
+
+
 def test_context_limits(docs):
     bpe = load_bpe(os.environ["TOKENIZER_DIR"])
     lengths = [len(ids) for ids in bpe.encode([r.text for r in docs.collect()])]
