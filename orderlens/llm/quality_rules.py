@@ -22,8 +22,7 @@ SYMBOLS = r"[#*$%&|<>]"
 WINDOW = 5
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
-#: A line is boilerplate if more than this share, and this number, of a host's distinct texts hold it.
-MAX_LINE_SHARE = 0.01
+#: A line is boilerplate if more than this number of a host's distinct texts hold it, whatever the size of the host.
 MAX_LINE_DOCS = 20
 #: Share of a text's characters that must be left without its boilerplate lines.
 MIN_LEFT = 0.3
@@ -97,9 +96,7 @@ def boilerplate_share(docs: DataFrame, host_col: str = "source", text_col: str =
     texts = docs.select(_host_text(host_col, text_col), host.alias("host"), lines.alias("lines"))
     texts = texts.groupBy("host_text", "host").agg(F.any_value("lines").alias("lines"))
     held = texts.select("host_text", "host", F.explode("lines").alias("l")).groupBy("host_text", "host", "l.line").agg(F.sum("l.chars").alias("chars"))
-    sizes = texts.groupBy("host").agg(F.count("*").alias("n_texts"))
-    shared = held.groupBy("host", "line").agg(F.count("*").alias("n_docs")).filter(F.col("n_docs") > MAX_LINE_DOCS)
-    shared = shared.join(sizes, "host").filter(F.col("n_docs") > MAX_LINE_SHARE * F.col("n_texts")).select("host", "line")
+    shared = held.groupBy("host", "line").agg(F.count("*").alias("n_docs")).filter(F.col("n_docs") > MAX_LINE_DOCS).select("host", "line")
     removed = held.join(shared, ["host", "line"]).groupBy("host_text").agg(F.sum("chars").alias("removed"))
     total = F.aggregate("lines", F.lit(0).cast("long"), lambda n, l: n + l["chars"])
     return texts.select("host_text", total.alias("total")).join(removed, "host_text").select("host_text", (F.col("removed") / F.col("total")).alias("share"))

@@ -106,6 +106,13 @@ def test_quality_counts_and_boilerplate(spark):
     assert (found[101].n_words, found[101].n_repeat_words) == (10, 10)
 
 
+def test_boilerplate_does_not_depend_on_the_size_of_the_host(spark):
+    line = " ".join(["this long line stands on some pages of the host"] * 3)
+    rows = [(i, (line if i < 30 else "") + "\nown words " + str(i), "h", "") for i in range(4000)]
+    shares = quality_rules.quality(spark.createDataFrame(rows, SCHEMA)).filter("boilerplate > 0")
+    assert {r.doc_id for r in shares.collect()} == set(range(30))
+
+
 def test_licences(spark):
     mit = licences.LICENCE_TEXTS["MIT"]
     rows = [(1, "Copyright (c) 2020 Someone\n\n" + mit.upper().replace(",", " ,"), "", ""), (2, "text\nReleased under the MIT Licence", "", ""), (3, None, "", ""), (4, "mit", "", "")]
