@@ -3,8 +3,8 @@
 Rules on a single text (too few words, too much repetition) come first. The
 others look across documents: a line that many different documents of one
 host share is boilerplate. Each distinct text of a host counts once, so a
-document is not rejected for having copies. A document that loses most of
-its text with its boilerplate lines is rejected too.
+document is not rejected for having copies. Boilerplate lines are removed from
+the text, and a document that loses most of its text with them is rejected too.
 """
 
 from __future__ import annotations
@@ -84,22 +84,24 @@ def text_rules(docs: DataFrame, text_col: str = "text") -> DataFrame:
     ).drop("__words", "__lines")
 
 
-def boilerplate_share(docs: DataFrame, host_col: str = "source", text_col: str = "text") -> DataFrame:
-    """``host_text`` (a hash of host and text) and the share of the text's characters in boilerplate lines, where there are any.
+def _line_hash(line: Column) -> Column:
+    """Lines are compared in lower case without the spaces around them."""
+    return F.xxhash64(F.lit("line"), F.lower(F.btrim(line, F.lit(SPACES))))
 
-    Lines are compared in lower case without the spaces around them. A null host is a host of its own.
+
+def boilerplate_lines(docs: DataFrame, host_col: str = "source", text_col: str = "text") -> DataFrame:
+    """``host_text`` (a hash of host and text) and the hashes of the text's boilerplate lines, where there are any.
+
+    A null host is a host of its own.
     """
-    line = lambda l: F.lower(F.btrim(l, F.lit(SPACES)))
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     host = F.xxhash64(F.lit("host"), host_col)
-    lines = F.transform(_lines(text), lambda l: F.struct(F.xxhash64(F.lit("line"), line(l)).alias("line"), F.char_length(l).alias("chars")))
+    lines = F.array_distinct(F.transform(_lines(text), _line_hash))
     texts = docs.select(_host_text(host_col, text_col), host.alias("host"), lines.alias("lines"))
     texts = texts.groupBy("host_text", "host").agg(F.any_value("lines").alias("lines"))
-    held = texts.select("host_text", "host", F.explode("lines").alias("l")).groupBy("host_text", "host", "l.line").agg(F.sum("l.chars").alias("chars"))
+    held = texts.select("host_text", "host", F.explode("lines").alias("line"))
     shared = held.groupBy("host", "line").agg(F.count("*").alias("n_docs")).filter(F.col("n_docs") > MAX_LINE_DOCS).select("host", "line")
-    removed = held.join(shared, ["host", "line"]).groupBy("host_text").agg(F.sum("chars").alias("removed"))
-    total = F.aggregate("lines", F.lit(0).cast("long"), lambda n, l: n + l["chars"])
-    return texts.select("host_text", total.alias("total")).join(removed, "host_text").select("host_text", (F.col("removed") / F.col("total")).alias("share"))
+    return held.join(shared, ["host", "line"]).groupBy("host_text").agg(F.collect_list("line").alias("shared_lines"))
 
 
 def _host_text(host_col: str, text_col: str) -> Column:
@@ -107,11 +109,19 @@ def _host_text(host_col: str, text_col: str) -> Column:
 
 
 def quality(docs: DataFrame, id_col: str = "doc_id", host_col: str = "source", text_col: str = "text") -> DataFrame:
-    """The id, counts and verdict ``kept`` of every row, with the share of its text that is boilerplate of its host."""
-    rows = docs.select(F.col(id_col), F.col(text_col).alias("text"), _host_text(host_col, text_col))
-    shares = boilerplate_share(docs, host_col, text_col)
-    rows = text_rules(rows).drop("text").join(shares, "host_text", "left").withColumn("boilerplate", F.coalesce("share", F.lit(0.0)))
-    return rows.drop("host_text", "share").withColumn("kept", ~F.col("base_failed") & (F.col("boilerplate") <= 1 - MIN_LEFT))
+    """The id, counts and verdict ``kept`` of every row, and its text without the boilerplate lines of its host.
+
+    ``boilerplate`` is the share of characters, in lines with a word, that were
+    removed. A text without boilerplate lines is returned as it was.
+    """
+    rows = docs.select(F.col(id_col), F.col(text_col).cast("string").alias("text"), _host_text(host_col, text_col))
+    rows = text_rules(rows).join(boilerplate_lines(docs, host_col, text_col), "host_text", "left")
+    left = F.filter(F.split("text", "\n"), lambda line: ~F.array_contains("shared_lines", _line_hash(line)))
+    cleaned = F.when(F.col("shared_lines").isNull(), F.col("text")).otherwise(F.array_join(left, "\n"))
+    chars = lambda text: F.aggregate(_lines(text), F.lit(0).cast("long"), lambda n, line: n + F.char_length(line))
+    removed = F.when(F.col("shared_lines").isNull(), 0.0).otherwise(1 - chars(F.col("cleaned_text")) / chars(F.col("text")))
+    rows = rows.withColumn("cleaned_text", cleaned).withColumn("boilerplate", removed)
+    return rows.drop("host_text", "shared_lines", "text").withColumn("kept", ~F.col("base_failed") & (F.col("boilerplate") <= 1 - MIN_LEFT))
 
 
 def run_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -113,6 +113,14 @@ def test_boilerplate_does_not_depend_on_the_size_of_the_host(spark):
     assert {r.doc_id for r in shares.collect()} == set(range(30))
 
 
+def test_boilerplate_lines_are_removed_from_the_text(spark):
+    rows = [(i, f"Own  line {i}\n\n  Share this PAGE \nlast {i}", "h", "") for i in range(30)] + [(50, "share this page\n", "other", ""), (51, None, "h", "")]
+    found = {r.doc_id: r for r in quality_rules.quality(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert found[7].cleaned_text == "Own  line 7\n\nlast 7"
+    assert found[7].boilerplate == pytest.approx(18 / 35)
+    assert (found[50].cleaned_text, found[51].cleaned_text) == ("share this page\n", None)
+
+
 def test_licences(spark):
     mit = licences.LICENCE_TEXTS["MIT"]
     rows = [(1, "Copyright (c) 2020 Someone\n\n" + mit.upper().replace(",", " ,"), "", ""), (2, "text\nReleased under the MIT Licence", "", ""), (3, None, "", ""), (4, "mit", "", "")]
