@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlens.llm.licence_digests import LICENCE_DIGESTS
 from orderlens.llm.licence_texts import LICENCE_TEXTS
 from orderlens.sources.tables import read_table
 
@@ -51,9 +52,13 @@ def digests(text: Column) -> Column:
 
 
 def known_licences(spark: SparkSession, texts: dict[str, str] | None = None) -> DataFrame:
-    """``licence`` and ``digest`` of a fixed list of licence texts and notices."""
+    """``licence`` and ``digest`` of the given texts; by default of common notices and full licence texts."""
     rows = spark.createDataFrame(list((LICENCE_TEXTS if texts is None else texts).items()), "licence string, text string")
-    return rows.groupBy(F.get(digests(F.col("text")), F.lit(0)).alias("digest")).agg(F.min("licence").alias("licence"))
+    rows = rows.select("licence", F.get(digests(F.col("text")), F.lit(0)).alias("digest"))
+    if texts is None:
+        full = [(licence, digest) for licence, found in LICENCE_DIGESTS.items() for digest in found]
+        rows = rows.union(spark.createDataFrame(full, "licence string, digest string"))
+    return rows.groupBy("digest").agg(F.min("licence").alias("licence"))
 
 
 def find_licences(docs: DataFrame, known: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 
 import numpy as np
 import pytest
@@ -121,6 +122,18 @@ def test_boilerplate_lines_are_removed_from_the_text(spark):
     assert (found[50].cleaned_text, found[51].cleaned_text) == ("share this page\n", None)
 
 
+def test_full_licence_texts(spark):
+    mine = licences.known_licences(spark)
+    folder = "/usr/share/common-licenses"
+    names = {"Apache-2.0": "Apache-2.0", "GPL-2": "GPL-2.0", "GPL-3": "GPL-3.0", "LGPL-2.1": "LGPL-2.1", "LGPL-3": "LGPL-3.0", "MPL-2.0": "MPL-2.0", "CC0-1.0": "CC0-1.0"}
+    if not all(os.path.exists(f"{folder}/{name}") for name in names):
+        pytest.skip("needs the licence texts of a Debian system")
+    texts = [open(f"{folder}/{name}", encoding="utf-8").read() for name in names]
+    flat = [re.sub(r"(?<=\S)\n[ \t]*(?=\S)", " ", text) for text in texts]
+    found = licences.find_licences(spark.createDataFrame([(i, t, "", "") for i, t in enumerate(texts + flat)], SCHEMA), mine)
+    assert {r.doc_id: r.licence for r in found.collect()} == dict(enumerate([*names.values()] * 2))
+
+
 def test_licences(spark):
     mit = licences.LICENCE_TEXTS["MIT"]
     rows = [(1, "Copyright (c) 2020 Someone\n\n" + mit.upper().replace(",", " ,"), "", ""), (2, "text\nReleased under the MIT Licence", "", ""), (3, None, "", ""), (4, "mit", "", "")]
