@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 from orderlens.llm.text_arrays import LOWER_ASCII, SpanHashes, text_chunks, word_bounds
 from orderlens.sources.tables import read_table
 
+#: Bytes of text that a block holds on average, at most.
+BLOCK_BYTES = 64 << 20
 #: Words with a restaurant of their own; at most 254.
 CONTEXTS = 63
 DISCOUNT, STRENGTH = 0.75, 10.0
@@ -172,6 +174,17 @@ def _frequent_words(docs: DataFrame) -> np.ndarray:
     return np.unique(np.r_[np.array([r["word"] for r in top], np.int64).view(np.uint64), END])
 
 
+def n_blocks(docs: DataFrame, least: int) -> int:
+    """Blocks to deal the texts in, so that a block stays small however much text there is."""
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return max(least, -(-size // BLOCK_BYTES))
+
+
+def one_array(texts: pa.ChunkedArray) -> pa.Array:
+    """All chunks of a column of texts as one array, which may exceed 2 GiB."""
+    return pa.concat_arrays(texts.cast(pa.large_string()).chunks or [pa.array([], pa.large_string())])
+
+
 def score_texts(docs: DataFrame, learn: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Log10 probability of every text, learned from the rows where the ``learn`` column is true.
 
@@ -185,11 +198,10 @@ def score_texts(docs: DataFrame, learn: str, id_col: str = "doc_id", text_col: s
     contexts = _frequent_words(rows)
     totals = _learn_totals(rows, contexts, shards)
     n, (words, tokens) = len(contexts) + 1, totals[-2:]
-    rows = rows.withColumn("block", F.pmod(F.xxhash64("id", F.octet_length("text")), F.lit(shards)).cast("int"))
+    rows = rows.withColumn("block", F.pmod(F.xxhash64("id", F.octet_length("text")), F.lit(n_blocks(rows, shards))).cast("int"))
 
     def ask(key: tuple, table: pa.Table) -> pa.Table:
-        table = table.combine_chunks()
-        return _counted(key[0].as_py(), table["text"].chunk(0), table["learn"].to_numpy(), contexts, shards)
+        return _counted(key[0].as_py(), one_array(table["text"]), table["learn"].to_numpy(), contexts, shards)
 
     def answer(key: tuple, table: pa.Table) -> pa.Table:
         keys, counts, place = _merged(table)
@@ -204,8 +216,7 @@ def score_texts(docs: DataFrame, learn: str, id_col: str = "doc_id", text_col: s
         return pa.table([table["block"], table["shard"], *arrays], ["block", "shard", "logs", "seen"])
 
     def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
-        texts = texts.combine_chunks()
-        keys, row = pairs(texts["text"].chunk(0) if len(texts) else pa.array([], pa.string()), contexts)
+        keys, row = pairs(one_array(texts["text"]), contexts)
         keys, place = np.unique(keys, return_inverse=True)
         logs, seen = np.zeros(len(keys)), np.zeros(len(keys), np.int64)
         found = {r["shard"]: r for r in answers.to_pylist()} if len(keys) else {}

@@ -7,6 +7,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -182,6 +183,15 @@ def test_language_model_beats_word_frequencies(spark):
     assert {(r.n_tokens, r.n_known) for r in found if r.doc_id == 200} == {(1, 1)}
 
 
+def test_language_model_blocks_follow_the_text(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "BLOCK_BYTES", 100)
+    rows = spark.createDataFrame([(i, "one two three " * 10, True) for i in range(20)], "doc_id long, text string, learn boolean")
+    assert language_model.n_blocks(rows, 8) == 28
+    assert {r.n_tokens for r in language_model.score_texts(rows, F.col("learn")).collect()} == {31}
+    chunks = pa.chunked_array([["a b"], ["c", None]])
+    assert language_model.one_array(chunks).to_pylist() == ["a b", "c", None]
+
+
 def test_empty_tables(docs):
     none, bpe = docs.limit(0), load_bpe(os.environ["TOKENIZER_DIR"])
     results = [encode(none, bpe), repeated_text.without_repeats(none), simhash.near_duplicates(none), quality_rules.quality(none)]
