@@ -41,27 +41,82 @@ def global_row_number(
     the position inside it are stored once (a checkpoint), then shifted by
     the counts of the earlier ranges. There is one shuffle, and no window.
     """
-    spark = df.sparkSession
-    n = num_ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = cut_lineage(
+    ranged = _in_ranges(df, order, num_ranges)
+    # One row per range: at most n rows, so broadcasting it is bounded.
+    counts = ranged.groupBy(_PART).agg(F.count(F.lit(1)).alias("_range_rows"))
+    offsets = counts.select(_PART, *_offset_and_total())
+    return (
+        ranged.join(F.broadcast(offsets), _PART)
+        .withColumn(out, F.col("_range_offset") + F.col(_POS) + F.lit(1))
+        .drop(_PART, _POS, "_range_offset")
+    )
+
+
+def _in_ranges(df: DataFrame, order: Sequence[Column], num_ranges: int | None) -> DataFrame:
+    """The rows with their range and their position in it, stored once."""
+    n = num_ranges or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return cut_lineage(
         df.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
         .withColumn(_PART, F.spark_partition_id())
         .withColumn(_POS, F.monotonically_increasing_id().bitwiseAND(F.lit(_POS_MASK)))
     )
-    # One row per range: at most n rows, so broadcasting it is bounded.
-    counts = ranged.groupBy(_PART).agg(F.count(F.lit(1)).alias("_range_rows"))
+
+
+def _offset_and_total() -> list[Column]:
+    """For a table with one row per range: the rows before each range, and all rows."""
     before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(
-        _PART,
+    return [
         F.coalesce(F.sum("_range_rows").over(before), F.lit(0)).alias("_range_offset"),
         F.sum("_range_rows").over(Window.partitionBy()).alias("_rows_total"),
+    ]
+
+
+def global_rank(
+    df: DataFrame,
+    by: str,
+    spread: Sequence[Column],
+    descending: bool = True,
+    out: str = "rank",
+    num_ranges: int | None = None,
+) -> DataFrame:
+    """Append SQL's RANK() by one column over the whole DataFrame: equal values share the smallest number.
+
+    ``spread`` orders rows of equal value, so that a very common value is
+    split over several ranges. Rows that are equal there too stay together.
+    Nulls rank last when descending and first otherwise. Also appends
+    ``_rows_total``, the number of rows.
+
+    Within a range, a value's first position is found by a window over that
+    range and value. A value that goes on from earlier ranges takes its
+    number from the range in which it starts; this needs one row per range.
+    """
+    order = [F.col(by).desc() if descending else F.col(by).asc(), *spread]
+    tied = Window.partitionBy(_PART, by)
+    ranged = _in_ranges(df, order, num_ranges).withColumn("_run", F.min(_POS).over(tied))
+    ranges = ranged.groupBy(_PART).agg(
+        F.count(F.lit(1)).alias("_range_rows"),
+        F.min_by(F.struct(by), _POS).alias("_first"),
+        F.max_by(F.struct(by), _POS).alias("_last"),
+        F.max("_run").alias("_last_run"),
     )
-    return (
-        ranged.join(F.broadcast(offsets), _PART)
-        .withColumn(out, F.col("_range_offset") + F.col(_POS) + F.lit(1))
-        .drop(_PART, _POS, "_range_offset")
+    in_order = Window.orderBy(_PART)
+    goes_on = F.coalesce(F.col("_first").eqNullSafe(F.lag("_last").over(in_order)), F.lit(False))
+    ranges = ranges.select("*", *_offset_and_total(), goes_on.alias("_goes_on"))
+    # Where the last value of a range starts; null if it fills the range and came from before.
+    starts = F.when((F.col("_last_run") > 0) | ~F.col("_goes_on"), F.col("_range_offset") + F.col("_last_run"))
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    begun = F.last("_starts", ignorenulls=True).over(earlier)
+    ranges = ranges.withColumn("_starts", starts).select(
+        _PART, "_range_offset", "_rows_total", F.when(F.col("_goes_on"), begun).otherwise(F.col("_range_offset")).alias("_begun")
     )
+    number = F.when(F.col("_run") == 0, F.col("_begun")).otherwise(F.col("_range_offset") + F.col("_run")) + 1
+    return ranged.join(F.broadcast(ranges), _PART).withColumn(out, number).drop(_PART, _POS, "_run", "_begun", "_range_offset")
+
+
+def percent_rank_of(rank: Column, total: Column) -> Column:
+    """SQL's PERCENT_RANK from a rank and the number of rows; 0 for a single row."""
+    return F.coalesce(F.try_divide(rank - 1, total - 1), F.lit(0.0))
 
 
 def ntile_of(row_number: Column, total: Column, tiles: int) -> Column:

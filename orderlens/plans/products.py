@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.expressions import age_band
-from orderlens.operators.ranking import top_k
+from orderlens.operators.ranking import global_rank, percent_rank_of, top_k
 from orderlens.plans.orders import ENRICHED_ORDERS_SQL, enriched_orders
 
 PRODUCT_GROUP = ("product_id", "product_name", "category")
@@ -74,10 +74,11 @@ def product_performance(enriched: DataFrame, min_orders: int = 5) -> DataFrame:
         .filter(F.col("total_orders") >= min_orders)
     )
     by_revenue = F.col("total_revenue").desc()
-    return g.select(
-        "*",
+    ranked = global_rank(g, "total_revenue", [F.col("category").asc(), F.col("product_name").asc()], out="overall_rank")
+    return ranked.select(
+        *g.columns,
         F.rank().over(Window.partitionBy("category").orderBy(by_revenue)).alias("category_rank"),
-        F.percent_rank().over(Window.orderBy(by_revenue)).alias("overall_percentile"),
+        percent_rank_of(F.col("overall_rank"), F.col("_rows_total")).alias("overall_percentile"),
     ).orderBy(by_revenue)
 
 
