@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderlens.functions.json import is_json_object, typed_value, untyped
+from orderlens.functions.json import STRICT, is_json_object, typed_value, untyped
 from orderlens.schema import ORDER_FIELD_NAMES, ORDER_SCHEMA
 
 # CSV as written by the order exporters: comma separated, double quotes,
@@ -147,7 +147,7 @@ def json_order_lines(lines: DataFrame, schema: T.StructType = ORDER_SCHEMA) -> D
         "line_no",
         "line",
         is_json_object(F.col("line")).alias("ok"),
-        F.from_json("line", untyped(schema)).alias("rec"),
+        F.from_json("line", untyped(schema), STRICT).alias("rec"),
     )
     return parsed.select(
         "source_file",
