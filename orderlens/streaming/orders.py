@@ -12,16 +12,20 @@ of earlier batches. Category totals are kept per block, from the merged rows
 of that block, so a corrected order needs no bookkeeping of its old amount.
 
 A merge is first stored whole and then put in place block by block. A batch
-that is replayed after a failure finishes from the stored merge.
+that is replayed after a failure finishes from the stored merge. Merges carry
+the id of their stream, so several streams, or a new one with a new checkpoint
+folder, can continue the same table one after another.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.operators.cleaning import clean_orders, enrich_orders
-from orderlens.runtime import path_exists, work_path
+from orderlens.runtime import path_exists, remove_folder, work_path
 from orderlens.schema import ORDER_FEED_COLUMNS, ORDER_FEED_SCHEMA
 from orderlens.sources import payloads
 from orderlens.sources.tables import table_path
@@ -34,10 +38,15 @@ MAX_BLOCKS, BLOCK_ID_CHARS = 4096, 6
 _ORDER_DDL = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in ORDER_FEED_SCHEMA.fields)
 
 
-def _batch_folder(path: str, batch_id: int) -> str:
+def _batch_folder(path: str, batch_id: int | str) -> str:
     return f"{path.rstrip('/')}/{_BATCH}={batch_id}"
 
 
+def _stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id that a stream keeps over restarts from the same checkpoint folder."""
+    return json.loads(spark.read.text(f"{checkpoint.rstrip('/')}/metadata").first()[0])["id"]
+
+
 def _id_block() -> Column:
     leading = F.expr(f"left(order_id, greatest(length(order_id) - {BLOCK_ID_CHARS}, 0))")
     return F.pmod(F.xxhash64(leading), F.lit(MAX_BLOCKS)).cast("int")
@@ -48,10 +57,10 @@ def _replace_blocks(rows: DataFrame, path: str) -> None:
     rows.hint("rebalance", _BLOCK).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(_BLOCK).parquet(path)
 
 
-def merge_orders(batch: DataFrame, batch_id: int, root: str) -> None:
+def merge_orders(batch: DataFrame, batch_id: int | str, root: str) -> None:
     """Merge raw order rows into the current orders and category totals under ``root``.
 
-    Merging the same batch again changes nothing.
+    Merging a batch again under the same id changes nothing.
     """
     spark, orders = batch.sparkSession, f"{root}/orders"
     merged = _batch_folder(f"{root}/merged", batch_id)
@@ -73,11 +82,23 @@ def stream_orders(stream: DataFrame, root: str, checkpoint: str, available_now:
     """Start the stream that keeps current orders and category totals under ``root``.
 
     Returns the running query; with ``available_now`` it stops when the
-    input present at start is processed. The folders in ``<root>/merged`` are
-    only needed until their batch is committed.
+    input present at start is processed. Streams with different checkpoint
+    folders may continue one table, but not at the same time. A merge is
+    stored in ``<root>/merged`` until the next batch shows that it is committed.
     """
-    root = root.rstrip("/")
-    writer = stream.writeStream.foreachBatch(lambda batch, batch_id: merge_orders(batch, batch_id, root))
+    root, made = root.rstrip("/"), []
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        name = f"{_stream_id(spark, checkpoint)}-{batch_id}"
+        while made and made[0] != name:
+            remove_folder(spark, _batch_folder(f"{root}/merged", made.pop(0)))
+        new = not path_exists(spark, _batch_folder(f"{root}/merged", name))
+        merge_orders(batch, name, root)
+        if new:
+            made.append(name)
+
+    writer = stream.writeStream.foreachBatch(merge)
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
@@ -100,7 +121,8 @@ def stream_payload_records(stream: DataFrame, table: str, checkpoint: str, avail
     """Start the stream that decodes arriving API responses and appends their records."""
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        payloads.api_order_records(batch).write.mode("overwrite").parquet(_batch_folder(table, batch_id))
+        name = f"{_stream_id(batch.sparkSession, checkpoint)}-{batch_id}"
+        payloads.api_order_records(batch).write.mode("overwrite").parquet(_batch_folder(table, name))
 
     writer = stream.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer

@@ -57,6 +57,19 @@ def test_order_stream_restart_and_category_totals(spark, tmp_path):
     )
 
 
+def test_new_checkpoints_continue_the_same_tables(spark, tmp_path):
+    """Two streams, each with its own checkpoint folder, add to the same tables one after the other."""
+    tables = os.path.join(data_root(), "odd")
+    orders = _split(os.path.join(tables, "order_feed.parquet"), "loaded_at", str(tmp_path), 2)
+    root, records = str(tmp_path / "tables"), str(tmp_path / "records")
+    for i, path in enumerate(orders):
+        streams.stream_orders(streams.order_feed_stream(spark, streams.stream_source_path(spark, path)), root, str(tmp_path / f"cp{i}")).awaitTermination()
+    assert_same_rows(rows_of_spark(streams.current_orders(spark, root)), rows_of_spark(order_plans.run_enrich_orders(spark, tables)))
+    for i, path in enumerate(_split(os.path.join(tables, "api_responses.parquet"), "requested_at", str(tmp_path), 2)):
+        streams.stream_payload_records(streams.responses_stream(spark, path), records, str(tmp_path / f"pay{i}")).awaitTermination()
+    assert_same_rows(rows_of_spark(streams.payload_records(spark, records)), rows_of_spark(payloads.api_order_records(api_responses(spark, tables))))
+
+
 def _order(order_id, price, day, category="Toys"):
     loaded = dt.datetime(2024, 1, day)
     return (order_id, "c1", "p1", "Ball", category, 1, price, dt.date(2024, 1, 1), 30, "F", loaded)
