@@ -25,21 +25,30 @@ PERCENTILE_ACCURACY = 1000
 PERCENTILES = (0.5, 0.95, 0.99)
 
 
-def product_metrics(enriched: DataFrame) -> DataFrame:
-    """Per (product_id, product_name, category): orders, units, revenue, mean price, buyers, rank in category."""
-    g = enriched.groupBy(*PRODUCT_GROUP).agg(
+def product_totals(enriched: DataFrame) -> DataFrame:
+    """Per (product_id, product_name, category): orders, units, revenue, mean price, buyers."""
+    return enriched.groupBy(*PRODUCT_GROUP).agg(
         F.count(F.lit(1)).alias("total_orders"),
         F.sum("quantity").alias("total_quantity_sold"),
         F.sum("total_amount").alias("total_revenue"),
         F.avg("price").alias("avg_price"),
         F.count_distinct("customer_id").alias("unique_customers"),
     )
+
+
+def rank_in_category(totals: DataFrame) -> DataFrame:
+    """Product totals with their place in their category by revenue."""
     in_category = Window.partitionBy("category").orderBy(
         F.col("total_revenue").desc(),
         F.col("product_id").asc_nulls_first(),
         F.col("product_name").asc_nulls_first(),
     )
-    return g.withColumn("category_rank", F.row_number().over(in_category))
+    return totals.withColumn("category_rank", F.row_number().over(in_category))
+
+
+def product_metrics(enriched: DataFrame) -> DataFrame:
+    """Totals and rank in category of each (product_id, product_name, category)."""
+    return rank_in_category(product_totals(enriched))
 
 
 def top_products(metrics: DataFrame, k: int = 5) -> DataFrame:

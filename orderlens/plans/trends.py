@@ -52,8 +52,13 @@ def _by_date() -> Window:
 
 def daily_metrics(enriched: DataFrame) -> DataFrame:
     """Daily totals with seven-row moving averages (days without orders have no row)."""
+    return with_moving_averages(daily_totals(enriched))
+
+
+def with_moving_averages(daily: DataFrame) -> DataFrame:
+    """Daily totals with the mean order value and averages over the latest seven rows."""
     ma = _by_date().rowsBetween(-6, 0)
-    return daily_totals(enriched).select(
+    return daily.select(
         "order_date",
         "daily_orders",
         "daily_revenue",

@@ -57,21 +57,33 @@ def _replace_blocks(rows: DataFrame, path: str) -> None:
     rows.hint("rebalance", _BLOCK).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(_BLOCK).parquet(path)
 
 
+def merge_folder(root: str, batch_id: int | str) -> str:
+    """Where a merge is stored; only needed until the batch is committed."""
+    return _batch_folder(f"{root}/merged", batch_id)
+
+
+def stored_near(arrived: DataFrame, root: str) -> DataFrame:
+    """The stored orders in the blocks of the arrived ones: all that share an order_id with them, and their neighbours."""
+    spark, orders = arrived.sparkSession, f"{root}/orders"
+    if not path_exists(spark, orders):
+        return spark.createDataFrame([], ORDER_FEED_SCHEMA)
+    # At most MAX_BLOCKS numbers; as literals they prune the folders that are read.
+    touched = [r[0] for r in arrived.select(_id_block()).distinct().collect()]
+    stored = spark.read.schema(f"{_ORDER_DDL}, {_BLOCK} int").parquet(orders)
+    return stored.filter(F.col(_BLOCK).isin(touched)).select(*ORDER_FEED_COLUMNS)
+
+
 def merge_orders(batch: DataFrame, batch_id: int | str, root: str) -> None:
     """Merge raw order rows into the current orders and category totals under ``root``.
 
     Merging a batch again under the same id changes nothing.
     """
     spark, orders = batch.sparkSession, f"{root}/orders"
-    merged = _batch_folder(f"{root}/merged", batch_id)
+    merged = merge_folder(root, batch_id)
     if not path_exists(spark, f"{merged}/_SUCCESS"):
-        arrived = clean_orders(batch).withColumn(_BLOCK, _id_block())
-        if path_exists(spark, orders):
-            # At most MAX_BLOCKS numbers; as literals they prune the folders that are read.
-            touched = [r[0] for r in arrived.select(_BLOCK).distinct().collect()]
-            stored = spark.read.schema(f"{_ORDER_DDL}, {_BLOCK} int").parquet(orders).filter(F.col(_BLOCK).isin(touched))
-            arrived = clean_orders(arrived.unionByName(stored).drop(_BLOCK)).withColumn(_BLOCK, _id_block())
-        arrived.write.mode("overwrite").parquet(merged)
+        arrived = clean_orders(batch)
+        newest = clean_orders(arrived.unionByName(stored_near(arrived, root)))
+        newest.withColumn(_BLOCK, _id_block()).write.mode("overwrite").parquet(merged)
     rows = spark.read.schema(f"{_ORDER_DDL}, {_BLOCK} int").parquet(merged)
     _replace_blocks(rows, orders)
     revenue = F.sum(F.col("quantity") * F.col("price")).alias("revenue")
@@ -92,8 +104,8 @@ def stream_orders(stream: DataFrame, root: str, checkpoint: str, available_now:
         spark = batch.sparkSession
         name = f"{_stream_id(spark, checkpoint)}-{batch_id}"
         while made and made[0] != name:
-            remove_folder(spark, _batch_folder(f"{root}/merged", made.pop(0)))
-        new = not path_exists(spark, _batch_folder(f"{root}/merged", name))
+            remove_folder(spark, merge_folder(root, made.pop(0)))
+        new = not path_exists(spark, merge_folder(root, name))
         merge_orders(batch, name, root)
         if new:
             made.append(name)
