@@ -170,6 +170,13 @@ def cleaning_audit(raw: DataFrame) -> DataFrame:
     )
 
 
+def invalid_reason() -> Column:
+    """Why an order row can't be used: missing_key or invalid_amount; null if it can."""
+    no_key = reduce(Column.__or__, [F.col(k).isNull() for k in KEY_COLUMNS])
+    valid_amount = (F.col("quantity") > 0) & (F.col("price") > 0) & ~F.isnan("price")
+    return F.when(no_key, "missing_key").when(~F.coalesce(valid_amount, F.lit(False)), "invalid_amount")
+
+
 def rejected_orders(raw: DataFrame) -> DataFrame:
     """Every row that :func:`clean_orders` removes, with the first reason that applies.
 
@@ -177,13 +184,9 @@ def rejected_orders(raw: DataFrame) -> DataFrame:
     valid row whose order keeps another one. Repeated rows count one by one,
     so these rows and the cleaned ones together are exactly ``raw``.
     """
-    keyed = require_keys(raw)
-    no_key = reduce(Column.__or__, [F.col(k).isNull() for k in KEY_COLUMNS])
-    valid_amount = (F.col("quantity") > 0) & (F.col("price") > 0) & ~F.isnan("price")
-    invalid = keyed.filter(~F.coalesce(valid_amount, F.lit(False)))
-    superseded = require_positive(keyed).exceptAll(clean_orders(raw))
-    reasons = {"missing_key": raw.filter(no_key), "invalid_amount": invalid, "superseded": superseded}
-    return reduce(DataFrame.unionByName, [rows.withColumn("reject_reason", F.lit(reason)) for reason, rows in reasons.items()])
+    invalid = raw.withColumn("reject_reason", invalid_reason()).filter(F.col("reject_reason").isNotNull())
+    superseded = require_positive(require_keys(raw)).exceptAll(clean_orders(raw))
+    return invalid.unionByName(superseded.withColumn("reject_reason", F.lit("superseded")))
 
 
 def drop_incomplete_rows(df: DataFrame) -> DataFrame:
