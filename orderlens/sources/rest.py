@@ -14,7 +14,6 @@ from __future__ import annotations
 
 import base64
 import datetime as dt
-import hashlib
 import sys
 import urllib.error
 import urllib.parse
@@ -40,8 +39,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 #: Takes method, url and headers; returns status, response format (json, xml or stream) and body.
 Transport = Callable[[str, str, dict], tuple[int, str, str]]
-#: Folders of recorded responses.
-RECORDED_GROUPS = 256
 
 
 def format_of(content_type: str) -> str:
@@ -71,36 +68,6 @@ class HttpTransport:
         return status, kind, response.read().decode("utf-8", errors="replace")
 
 
-def response_key(method: str, url: str) -> str:
-    """Stable key of a request, used to file recorded responses."""
-    return hashlib.sha1(f"{method} {url}".encode()).hexdigest()
-
-
-class RecordedTransport:
-    """Answers requests from responses that :func:`record_responses` stored; 404 for a request without one.
-
-    A task keeps the group of responses that it read last, so requests in the
-    order of their keys read each group once.
-    """
-
-    def __init__(self, root: str) -> None:
-        self.root = root.rstrip("/")
-        self.group, self.answers = None, {}
-
-    def __call__(self, method: str, url: str, headers: dict) -> tuple[int, str, str]:
-        import pyarrow.parquet as pq
-        from pyarrow.fs import FileSystem, FileType
-
-        key = response_key(method, url)
-        group = int(key[:8], 16) % RECORDED_GROUPS
-        if group != self.group:
-            store, folder = FileSystem.from_uri(f"{self.root}/key_group={group}")
-            found = store.get_file_info(folder).type != FileType.NotFound
-            rows = pq.read_table(folder, filesystem=store, partitioning=None).to_pylist() if found else []
-            self.group, self.answers = group, {r["key"]: (r["http_status"], r["response_format"], r["body"]) for r in rows}
-        return self.answers.get(key, (404, "json", "not recorded"))
-
-
 def basic_auth_header(auth: tuple[str, str] | dict | None) -> dict:
     """Authorization header for basic auth; other schemes are rejected up front."""
     if auth is None:
@@ -152,14 +119,20 @@ def fetch_responses(
     return requests.select("request_id", "url", "method", query).repartition(concurrency).mapInPandas(fetch, RESPONSE_SCHEMA)
 
 
-def record_responses(responses: DataFrame, root: str) -> None:
-    """Store the newest landed response of each method and url for :class:`RecordedTransport`."""
-    answer = F.struct("http_status", "response_format", "body")
-    newest = responses.groupBy("method", "url").agg(F.max_by(answer, F.struct("requested_at", "request_id")).alias("answer"))
-    key = F.sha1(F.concat_ws(" ", "method", "url"))
-    group = F.conv(F.substring("key", 1, 8), 16, 10).cast("long") % RECORDED_GROUPS
-    rows = newest.select(key.alias("key"), "answer.*").withColumn("key_group", group)
-    rows.repartition("key_group").write.mode("overwrite").partitionBy("key_group").parquet(root)
+def stored_answers(requests: DataFrame, responses: DataFrame) -> DataFrame:
+    """Answer requests from landed responses instead of the endpoint, as for a repeated run.
+
+    Each request gets the newest response of its method and whole url, joined
+    by Spark; one without any gets status 404. Takes and returns the same
+    columns as :func:`fetch_responses`.
+    """
+    names = ["response_format", "requested_at", "http_status", "body"]
+    newest = responses.groupBy("method", "url").agg(F.max_by(F.struct(*names), F.struct("requested_at", "request_id")).alias("answer"))
+    query = F.col("query") if "query" in requests.columns else F.lit(None).cast("string")
+    asked = requests.select("request_id", F.concat_ws("?", "url", query).alias("url"), "method")
+    found = asked.join(newest, ["method", "url"], "left")
+    status = F.coalesce("answer.http_status", F.lit(404)).alias("http_status")
+    return found.select("request_id", "url", "method", "answer.response_format", "answer.requested_at", status, "answer.body")
 
 
 def land_responses(responses: DataFrame, path: str) -> DataFrame:
@@ -178,9 +151,6 @@ def split_query(url_col: str = "url") -> dict[str, Column]:
 
 
 def run_rest_fetch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fetch every landed request again through a transport that replays the recorded responses."""
+    """Answer every landed request again from the stored responses, and land the answers."""
     landed = api_responses(spark, tables_dir)
-    recorded = work_path(spark, "recorded_responses")
-    record_responses(landed, recorded)
-    fetched = fetch_responses(landed.select("request_id", "url", "method"), RecordedTransport(recorded), allow_unsafe_methods=True)
-    return land_responses(fetched, work_path(spark, "fetched_responses"))
+    return land_responses(stored_answers(landed.select("request_id", "url", "method"), landed), work_path(spark, "fetched_responses"))
