@@ -34,7 +34,8 @@ SPELLINGS = {
     "authorised": "authorized",
     "http": "https",
 }
-COPYRIGHT_LINE = r"(?m)^[^\p{L}©\n]*+(copyright\b(?! (holder|owner|notice))|©|\(c\)).*$"
+#: A "(c)" counts if a year or the word follows: licences also number their clauses with letters.
+COPYRIGHT_LINE = r"(?m)^[^\p{L}©\n]*(copyright\b(?! (holder|owner|notice))|©|\(c\)(?=\W*(\d{4}|copyright\b))).*$"
 
 
 def normal_lines(text: Column) -> Column:

@@ -137,9 +137,9 @@ def test_full_licence_texts(spark):
 
 def test_licences(spark):
     mit = licences.LICENCE_TEXTS["MIT"]
-    rows = [(1, "Copyright (c) 2020 Someone\n\n" + mit.upper().replace(",", " ,"), "", ""), (2, "text\nReleased under the MIT Licence", "", ""), (3, None, "", ""), (4, "mit", "", "")]
+    rows = [(1, "Copyright (c) 2020 Someone\n\n" + mit.upper().replace(",", " ,"), "", ""), (2, "text\nReleased under the MIT Licence", "", ""), (3, None, "", ""), (4, "mit", "", ""), (5, " (c) 2020 A B\n" + mit, "", "")]
     found = licences.find_licences(spark.createDataFrame(rows, SCHEMA), licences.known_licences(spark)).collect()
-    assert {r.doc_id: (r.licence, r.notices) for r in found} == {1: ("MIT", []), 2: (None, ["MIT notice"])}
+    assert {r.doc_id: (r.licence, r.notices) for r in found} == {1: ("MIT", []), 2: (None, ["MIT notice"]), 5: ("MIT", [])}
 
 
 def test_url_rules_and_templates(spark):
