@@ -7,6 +7,10 @@ are then compared one by one: a document is contaminated if a stretch of
 ``MIN_WORDS`` words, or a whole shorter item, agrees in at least
 ``MIN_EQUAL`` of its words.
 
+Items too short for the masks are cut into one piece more than words may
+differ, so one piece always agrees: up to 4 words the whole item, up to 7
+words two halves. Documents look for such pieces only if there are such items.
+
 Document hashes pass a bit table of the benchmark's hashes before the join.
 The table has a fixed size; a large benchmark fills it and lets more hashes
 through, but never loses one.
@@ -18,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.llm.text_arrays import BASE, SpanHashes, mix, text_chunks, word_bounds
@@ -26,6 +30,8 @@ from orderlens.sources.tables import read_table
 
 #: Words that a mask looks at (1) and ignores (0).
 MASKS = ["11011011", "1110111", "111111"]
+#: Items of fewer words are found by pieces of up to ``LONGEST_PIECE`` words.
+PIECES_BELOW, LONGEST_PIECE = 8, 4
 MIN_WORDS = 13
 MIN_EQUAL = 0.8
 #: Bits of the table, as a power of two.
@@ -45,8 +51,13 @@ def seeds(words: np.ndarray, mask: str, number: int) -> np.ndarray:
     return mix(out)
 
 
-def _seed_rows(texts: DataFrame, table: np.ndarray | None, reach: int) -> DataFrame:
-    """``id``, ``seed``, ``at`` and the ``reach`` words on both sides of each seed, for seeds whose bit is set in the table."""
+def _seed_rows(texts: DataFrame, table: np.ndarray | None, reach: int, pieces: list[int]) -> DataFrame:
+    """``id``, ``seed``, ``at`` and the ``reach`` words on both sides of each seed, for seeds whose bit is set in the table.
+
+    ``piece`` is the length of a seed that is one of ``pieces`` words in a row, and 0 for the spaced seeds.
+    """
+    masks = [(0, number, mask) for number, mask in enumerate(MASKS)]
+    masks += [(n, len(MASKS) + n, "1" * n) for n in pieces]
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = SpanHashes()
@@ -55,7 +66,7 @@ def _seed_rows(texts: DataFrame, table: np.ndarray | None, reach: int) -> DataFr
                 starts, ends, first = word_bounds(data, offsets)
                 words = hashes.load(data).of(starts, ends)
                 padded = np.r_[np.zeros(reach, np.uint64), words, np.zeros(reach, np.uint64)]
-                for number, mask in enumerate(MASKS):
+                for piece, number, mask in masks:
                     found = seeds(words, mask, number)
                     at = np.arange(len(found))
                     if table is not None:
@@ -71,10 +82,19 @@ def _seed_rows(texts: DataFrame, table: np.ndarray | None, reach: int) -> DataFr
                         near = np.where(own, padded[np.minimum(place, len(padded) - 1)], PAD).view(np.int64)
                         ids = batch["id"].take(pa.array(row + t))
                         lists = pa.FixedSizeListArray.from_arrays(pa.array(near.ravel()), 2 * reach).cast(pa.list_(pa.int64()))
-                        columns = ids, pa.array(found[a].view(np.int64)), pa.array(a - first[t]), lists
-                        yield pa.RecordBatch.from_arrays(list(columns), ["id", "seed", "at", "near"])
+                        columns = ids, pa.array(found[a].view(np.int64)), pa.array(a - first[t]), lists, pa.array(np.full(len(a), piece, np.int32))
+                        yield pa.RecordBatch.from_arrays(list(columns), ["id", "seed", "at", "near", "piece"])
+
+    return texts.mapInArrow(hashed, "id long, seed long, at long, near array<long>, piece int")
+
 
-    return texts.mapInArrow(hashed, "id long, seed long, at long, near array<long>")
+def _is_piece() -> Column:
+    """Whether a run of words is one of the pieces of its item: all of it, or a half."""
+    n, half = F.col("item_words"), F.floor(F.col("item_words") / 2)
+    whole = (n <= LONGEST_PIECE) & (F.col("piece") == n)
+    first = (F.col("at") == 0) & (F.col("piece") == half)
+    second = (F.col("at") == half) & (F.col("piece") == n - half)
+    return whole | (n.between(LONGEST_PIECE + 1, PIECES_BELOW - 1) & (first | second))
 
 
 def _bit_table(rows: DataFrame) -> np.ndarray:
@@ -116,16 +136,18 @@ def contaminated(
 ) -> DataFrame:
     """Each document and benchmark item that share a passage, once, with the place and equal words of the best stretch.
 
-    Words are compared in lower case. Items with fewer words than the shortest
-    mask, and null or empty texts, match nothing.
+    Words are compared in lower case. Null and empty texts match nothing.
+    Rows that share an id are reported together.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.lower(F.col(text_col).cast("string")).alias("text"))
     items = benchmark.select(F.col(item_col).cast("long").alias("id"), F.lower(F.col(item_text_col).cast("string")).alias("text"))
     n_words = F.size(F.filter(F.split("text", r"[ \t-\r]+"), lambda w: w != "")).cast("long")
     sizes = items.groupBy("id").agg(F.min(n_words).alias("item_words"))
-    known = _seed_rows(items, None, MIN_WORDS).join(sizes, "id")
+    has_short = not sizes.filter(F.col("item_words").between(1, PIECES_BELOW - 1)).isEmpty()
+    pieces = [*range(1, LONGEST_PIECE + 1)] if has_short else []
+    known = _seed_rows(items, None, MIN_WORDS, pieces).join(sizes, "id").filter((F.col("piece") == 0) | _is_piece())
     known = known.select("seed", F.col("id").alias("item_id"), F.col("near").alias("item_near"), "item_words")
-    hits = _seed_rows(texts, _bit_table(known), MIN_WORDS).join(known, "seed")
+    hits = _seed_rows(texts, _bit_table(known), MIN_WORDS, pieces).join(known, "seed")
     best = F.max_by(F.struct("first_word", "equal_words"), F.struct("equal_words", -F.col("first_word")))
     found = _verify(hits).groupBy("id", "item_id").agg(best.alias("best"))
     return found.select(F.col("id").alias(id_col), F.col("item_id").alias(item_col), "best.first_word", "best.equal_words")
