@@ -35,9 +35,11 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents without long passages that occur more than once. Characters that a cut splits go too."""
-    whole = F.when(F.col("n_spans") == 0, F.col("text")).otherwise(_whole_characters("kept"))
-    cut = without_repeats(docs.drop("n_chars")).withColumn("text", whole).withColumn("n_chars", F.char_length("text").cast("long"))
-    return cut.select(docs.columns)
+    # The rows travel as one value, so no column of theirs can clash with those of the operator.
+    cut = without_repeats(docs.select("doc_id", "text", F.struct(*docs.columns).alias("row")))
+    text = F.when(F.col("n_spans") == 0, F.col("text")).otherwise(_whole_characters("kept"))
+    new = {"text": text, "n_chars": F.char_length(text).cast("long")}
+    return cut.select(*(new.get(c, F.col("row")[c]).alias(c) for c in docs.columns))
 
 
 @F.arrow_udf(T.StringType())
