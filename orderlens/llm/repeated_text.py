@@ -143,6 +143,7 @@ def repeated_starts(keyed: DataFrame, text_col: str, length: int = LENGTH) -> Da
 
     The texts are shuffled once, by key, for all steps that read them again.
     """
+    keyed = keyed.select("__key", text_col)
     phrases = _phrases(keyed.select(F.col("__key").alias("key"), F.col(text_col).alias("text")), length)
     seen = phrases.groupBy("trigger").agg(F.count("*").alias("n"), (F.min("phrase") != F.max("phrase")).alias("mixed"))
     shared = _stored(phrases.join(seen.filter("n > 1").select("trigger", "mixed"), "trigger"), "phrases")
