@@ -20,7 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.llm.text_arrays import LOWER_ASCII, SpanHashes, mix, text_chunks, word_bounds
@@ -31,7 +31,6 @@ PREFIXES = (4, 5, 6)
 MAX_FITTED = 20_000
 #: Log-likelihood ratio that a feature needs; by chance, one in ten million features has it.
 MIN_EVIDENCE = 28.0
-MAX_FEATURES = 20_000
 REJECT_FROM = 0.7
 RUN = -1
 
@@ -166,34 +165,34 @@ class ToxicityModel:
         return scores, spans
 
 
-def _evidence(toxic: np.ndarray, clean: np.ndarray, share: float) -> np.ndarray:
+def _evidence(share: float) -> Column:
     """Log-likelihood ratio of a feature's toxic share against the share of all documents; 0 if not above it."""
+    toxic, clean = F.col("toxic"), F.col("clean")
     n = toxic + clean
-    ratio = toxic * np.log(toxic / (n * share)) + clean * np.log(np.maximum(clean, 1e-9) / (n * (1 - share)))
-    return np.where(toxic > n * share, 2 * ratio, 0.0)
+    ratio = toxic * F.ln(toxic / (n * share)) + F.when(clean > 0, clean * F.ln(clean / (n * (1 - share)))).otherwise(0.0)
+    return F.when(toxic > n * share, 2 * ratio).otherwise(0.0)
 
 
 def fit_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic") -> ToxicityModel:
     """Fit on labelled documents, which must be a bounded sample.
 
-    Equal texts count once. Without toxic and clean documents the model scores
+    Equal texts count once, as toxic if any label says so. Without toxic and clean documents the model scores
     every text with the toxic share that the sample has, or 0 if it is empty.
     """
     rows = labelled.select(F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"), F.col(label_col).cast("boolean").alias("toxic"))
-    rows = rows.filter("toxic IS NOT NULL").dropDuplicates(["text"]).persist()
+    rows = rows.filter("toxic IS NOT NULL").groupBy("text").agg(F.max("toxic").alias("toxic")).persist()
     try:
         size = {r["toxic"]: r["count"] for r in rows.groupBy("toxic").count().collect()}
         n_toxic, n_clean = size.get(True, 0), size.get(False, 0)
         share = n_toxic / max(1, n_toxic + n_clean)
         if share in (0, 1):
             return ToxicityModel(np.empty(0, np.uint64), np.empty(0), unexplained=share)
-        counts = _feature_counts(rows).filter(F.col("toxic") >= 3).filter(F.col("toxic") > (F.col("toxic") + F.col("clean")) * share)
-        found = counts.orderBy(F.desc(F.col("toxic") / (F.col("clean") + 1)), "feature").limit(MAX_FEATURES).toPandas().to_numpy(np.int64)
-        evidence = _evidence(found[:, 1].astype(float), found[:, 2].astype(float), share)
-        found, evidence = found[evidence >= MIN_EVIDENCE], evidence[evidence >= MIN_EVIDENCE]
-        order = np.argsort(features := found[:, 0].view(np.uint64) if len(found) else np.empty(0, np.uint64))
-        model = ToxicityModel(np.ascontiguousarray(features[order]), np.zeros(len(order)))
-        evidence = np.r_[evidence[order], 0.0]
+        # The bounded sample bounds the features that enough of its documents speak for.
+        counts = _feature_counts(rows).filter(F.col("toxic") >= 3).select("feature", _evidence(share).alias("evidence"))
+        found = sorted((r["feature"] % 2**64, r["evidence"]) for r in counts.filter(F.col("evidence") >= MIN_EVIDENCE).collect())
+        features, evidence = (np.array([r[i] for r in found], kind) for i, kind in enumerate((np.uint64, float)))
+        model = ToxicityModel(features, np.zeros(len(features)))
+        evidence = np.r_[evidence, 0.0]
 
         def chained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
