@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import hashlib
 import os
-import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -24,14 +23,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from orderlens.llm.part_cache import PartCache
 from orderlens.sources.tables import read_table
 
 VOCABULARY = "byte_bpe_50k.json"
 #: Unicode white space.
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-PARTS = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
-#: Encoded parts that a worker keeps, and parts that it encodes at a time.
-MAX_CACHED, ENCODED_TOGETHER = 100_000, 4096
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -49,22 +46,17 @@ class ByteBpe:
         self.vocabulary = vocabulary
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
         alphabet, by_id = byte_alphabet(), {i: t for t, i in self.tokenizer.get_vocab().items()}
         self.token_bytes = [bytes(alphabet[c] for c in by_id.get(i, "")) for i in range(max(by_id) + 1)]
+        self.widths = np.array([len(some) for some in self.token_bytes])
+        self.parts = PartCache(SPACE, self._encode_whole, self.widths)
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Token ids of each text; none for an empty or null one. What looks like a special token is plain text."""
-        known, parts = self.known, [PARTS.findall(text or "") for text in texts]
-        new = list({p for some in parts for p in some if p not in known})
-        if len(known) + len(new) > MAX_CACHED:
-            known.clear()
-            new = list({p for some in parts for p in some})
-        for at in range(0, len(new), ENCODED_TOGETHER):
-            some = new[at : at + ENCODED_TOGETHER]
-            found = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            known.update((p, np.array(e.ids, "<u4").tobytes()) for p, e in zip(some, found))
-        return [np.frombuffer(b"".join(map(known.__getitem__, some)), "<u4") for some in parts]
+        return self.parts.ids([text or "" for text in texts])
+
+    def _encode_whole(self, text: str) -> list[int]:
+        return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
     def decode_bytes(self, ids: np.ndarray) -> bytes:
         return b"".join(map(self.token_bytes.__getitem__, ids.tolist()))
@@ -77,7 +69,7 @@ class ByteBpe:
         """For each token the characters (code points) that begin before it."""
         data = np.frombuffer(self.decode_bytes(ids), np.uint8)
         begun = np.r_[0, np.cumsum((data & 0xC0) != 0x80)]
-        lengths = np.array([len(self.token_bytes[i]) for i in ids.tolist()], np.int64)
+        lengths = self.widths[ids]
         return begun[np.cumsum(lengths) - lengths]
 
 
