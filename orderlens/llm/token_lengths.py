@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlens.llm.byte_bpe import ByteBpe, load_bpe, map_encoded
+from orderlens.runtime import cut_lineage
 from orderlens.sources.tables import read_table
 
 #: Lengths whose suffix sums are made together; the sums of whole spans are added on top.
@@ -20,9 +21,12 @@ SPAN = 4096
 
 
 def length_histogram(docs: DataFrame, bpe: ByteBpe, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``n_tokens`` and ``n_docs`` with that many tokens; null and empty texts have none."""
+    """``n_tokens`` and ``n_docs`` with that many tokens; null and empty texts have none.
+
+    The histogram is stored, so its readers don't encode the texts again.
+    """
     lengths = map_encoded(docs, bpe, lambda codec, ids: (len(ids),), "n_tokens long", id_col, text_col)
-    return lengths.groupBy("n_tokens").agg(F.count("*").alias("n_docs"))
+    return cut_lineage(lengths.groupBy("n_tokens").agg(F.count("*").alias("n_docs")))
 
 
 def context_limits(histogram: DataFrame) -> DataFrame:
