@@ -28,7 +28,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -160,33 +160,42 @@ def repeated_starts(keyed: DataFrame, text_col: str, length: int = LENGTH) -> Da
     return found.groupBy(F.col("key").alias("__key")).agg(F.collect_list(F.struct("first", "last")).alias("__ranges"))
 
 
-@F.arrow_udf(T.StructType().add("kept", T.BinaryType()).add("n_spans", T.IntegerType()))
-def _cut(texts: pa.Array, ranges: pa.Array, lengths: pa.Array) -> pa.Array:
-    """The bytes outside repeated strings, and the number of gaps."""
-    kept, spans = [], []
-    for text, some, length in zip(texts.cast(pa.binary()).to_pylist(), ranges.to_pylist(), lengths.to_pylist()):
-        parts, end, n = [], 0, 0
-        for first, last in sorted((r["first"], r["last"]) for r in some or ()):
-            if first > end or not n:
-                parts.append(text[end:first])
-                n += 1
-            end = max(end, last + length)
-        kept.append(b"".join([*parts, (text or b"")[end:]]))
-        spans.append(n)
-    return pa.StructArray.from_arrays([pa.array(kept, pa.binary()), pa.array(spans, pa.int32())], ["kept", "n_spans"])
+def _cutter(as_text: bool) -> Callable[..., Column]:
+    """Makes a column of what is outside repeated strings, as bytes or as the whole characters in them, and the number of gaps."""
+    kind = (T.StringType(), pa.string()) if as_text else (T.BinaryType(), pa.binary())
 
+    @F.arrow_udf(T.StructType().add("kept", kind[0]).add("n_spans", T.IntegerType()))
+    def cut(texts: pa.Array, ranges: pa.Array, lengths: pa.Array) -> pa.Array:
+        kept, spans = [], []
+        for text, some, length in zip(texts.cast(pa.binary()).to_pylist(), ranges.to_pylist(), lengths.to_pylist()):
+            parts, end, n = [], 0, 0
+            for first, last in sorted((r["first"], r["last"]) for r in some or ()):
+                if first > end or not n:
+                    parts.append(text[end:first])
+                    n += 1
+                end = max(end, last + length)
+            rest = b"".join([*parts, (text or b"")[end:]])
+            kept.append(rest.decode("utf-8", errors="ignore") if as_text else rest)
+            spans.append(n)
+        return pa.StructArray.from_arrays([pa.array(kept, kind[1]), pa.array(spans, pa.int32())], ["kept", "n_spans"])
 
-def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH) -> DataFrame:
+    return cut
+
+
+def without_repeats(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH, as_text: bool = False
+) -> DataFrame:
     """Adds ``kept``, the remaining bytes of each text, and ``n_spans``, the number of removed runs.
 
     Null and empty texts keep no bytes. Repeated rows are repeats of each
-    other. A cut may fall inside a character.
+    other. A cut may fall inside a character; with ``as_text``, ``kept`` is text
+    and such characters go too.
     """
     if length < TRIGGER_TEXT:
         raise ValueError(f"repeated strings must have at least {TRIGGER_TEXT} bytes")
     text = F.col(text_col)
     keyed = docs.withColumn("__key", F.xxhash64(id_col, F.coalesce(text, F.lit(""))))
-    cut = keyed.join(repeated_starts(keyed, text_col, length), "__key", "left").withColumn("__cut", _cut(text_col, "__ranges", F.lit(length)))
+    cut = keyed.join(repeated_starts(keyed, text_col, length), "__key", "left").withColumn("__cut", _cutter(as_text)(text_col, "__ranges", F.lit(length)))
     return cut.withColumns({"kept": F.col("__cut.kept"), "n_spans": F.col("__cut.n_spans")}).drop("__key", "__ranges", "__cut")
 
 
