@@ -8,10 +8,8 @@ stages but the last return the columns of the documents table.
 
 from __future__ import annotations
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from orderlens.llm.byte_bpe import encode, load_bpe
 from orderlens.llm.decontaminate import contaminated
@@ -36,17 +34,12 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents without long passages that occur more than once. Characters that a cut splits go too."""
     # The rows travel as one value, so no column of theirs can clash with those of the operator.
-    cut = without_repeats(docs.select("doc_id", "text", F.struct(*docs.columns).alias("row")))
-    text = F.when(F.col("n_spans") == 0, F.col("text")).otherwise(_whole_characters("kept"))
+    cut = without_repeats(docs.select("doc_id", "text", F.struct(*docs.columns).alias("row")), as_text=True)
+    text = F.when(F.col("n_spans") == 0, F.col("text")).otherwise(F.col("kept"))
     new = {"text": text, "n_chars": F.char_length(text).cast("long")}
     return cut.select(*(new.get(c, F.col("row")[c]).alias(c) for c in docs.columns))
 
 
-@F.arrow_udf(T.StringType())
-def _whole_characters(texts):
-    return pa.array([(text or b"").decode("utf-8", errors="ignore") for text in texts.to_pylist()], pa.string())
-
-
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages of the benchmark."""
     leaks = contaminated(docs, read_table(spark, sf_dir, "benchmark")).select("doc_id").distinct()
