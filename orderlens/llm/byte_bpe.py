@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from orderlens.llm.part_cache import PartCache
+from orderlens.llm.text_arrays import release_memory
 from orderlens.sources.tables import read_table
 
 VOCABULARY = "byte_bpe_50k.json"
@@ -105,6 +106,7 @@ def map_encoded(
                 part = batch.slice(at, 256)
                 found = zip(*(summary(codec, ids) for ids in codec.encode(part["text"].to_pylist())))
                 yield pa.RecordBatch.from_arrays([part["id"], *map(pa.array, found)], names)
+            release_memory()
 
     kind = rows.schema["id"].dataType.simpleString()
     names = ["id", *(field.split()[0] for field in schema.split(", "))]

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.llm.components import connected_components
+from orderlens.llm.text_arrays import release_memory
 from orderlens.runtime import cut_lineage
 from orderlens.sources.tables import read_table
 
@@ -52,6 +53,7 @@ def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         for batch in batches:
             found = [fingerprint(t or b"", shingle_words) for t in batch["text"].cast(pa.binary()).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch["id"], pa.array(found, pa.int64())], ["id", "fingerprint"])
+            release_memory()
 
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     return rows.mapInArrow(hashed, "id long, fingerprint long")

@@ -30,6 +30,11 @@ def mix(values: np.ndarray) -> np.ndarray:
 BYTE_CODES = mix(np.arange(1, 257, dtype=np.uint64))
 
 
+def release_memory() -> None:
+    """Give back what Arrow keeps of earlier batches; workers live on, and batches of texts are large."""
+    pa.default_memory_pool().release_unused()
+
+
 def text_chunks(texts: pa.Array, size: int = 1 << 18) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Whole consecutive texts, about ``size`` bytes at a time: first row, bytes, start of each text and the end."""
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
@@ -43,6 +48,7 @@ def text_chunks(texts: pa.Array, size: int = 1 << 18) -> Iterator[tuple[int, np.
         upto = max(row + 1, int(np.searchsorted(offsets, offsets[row] + size, "right")) - 1)
         yield row, data[offsets[row] : offsets[upto]], offsets[row : upto + 1] - offsets[row]
         row = upto
+    release_memory()
 
 
 def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
