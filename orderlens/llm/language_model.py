@@ -1,16 +1,22 @@
 """Scores texts with a hierarchical Pitman-Yor language model of words.
 
-The model is a set of restaurants. Each of the most frequent words, as the
-word before, is a context with a restaurant of its own; all other contexts
-share one. They all share a parent, whose customers are their tables. Gibbs
-sweeps seat the customers anew, and the predictive probabilities of several
-sweeps are averaged.
-
-The corpus is dealt in blocks of documents. A block counts its distinct
-(context, word) pairs and sends them, by word, to shards. A shard has all
-restaurants' customers of its words, so it can seat them, given only the
-totals per restaurant. It answers every block with the probabilities of the
-pairs that the block has asked for. No task holds the whole vocabulary.
+The model is a set of restaurants. Every word, as the word before, is a
+context with a restaurant of its own, whose customers are the words after it.
+All restaurants share a parent, whose customers are their tables. Gibbs sweeps
+take up all customers of a dish and seat them anew one after another; the
+predictive probabilities of several sweeps are averaged.
+
+No task holds the whole vocabulary:
+
+1. The corpus is dealt in blocks of documents. A block counts its distinct
+   (context, word) pairs and sends them, by word, to shards.
+2. A shard has all customers of its words, in all restaurants. It seats them
+   and reports the customers and tables of each context, by context.
+3. The reports are added up and the totals go back to the shards. These repeat
+   the same sweeps and send every block the probabilities of its pairs. With
+   the true totals, the probabilities after each context add up to one.
+
+Contexts are told apart by 32 bits of their hash, words by 64.
 """
 
 from __future__ import annotations
@@ -22,156 +28,241 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm.text_arrays import LOWER_ASCII, SpanHashes, text_chunks, word_bounds
+from orderlens.llm.text_arrays import LOWER_ASCII, SpanHashes, release_memory, text_chunks, word_bounds
 from orderlens.sources.tables import read_table
 
 #: Bytes of text that a block holds on average, at most.
-BLOCK_BYTES = 64 << 20
-#: Words with a restaurant of their own; at most 254.
-CONTEXTS = 63
+BLOCK_BYTES = 16 << 20
 DISCOUNT, STRENGTH = 0.75, 10.0
-SWEEPS, AVERAGED = 6, 3
+#: Sweeps over all customers, and how many of the last ones are averaged.
+SWEEPS, AVERAGED = 5, 3
+#: Customers of a dish that are seated singly; later ones come in groups of up to this part of those seated.
+SINGLY = 64
 #: Share of the parent's base distribution for all words that were never seen; the seen ones share the rest.
 UNSEEN = 0.5
 END = np.uint64(0x5851F42D4C957F2D)
-CONTEXT_BITS = np.uint64(0xFF)
+HALF = np.uint64(32)
 
 
-def pairs(texts: pa.Array, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A key for every word and every end of a text, and its row. The last byte is the context, the others hash the word."""
-    keys, rows, hashes = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], SpanHashes()
+def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash of every word and every end of a text, hash of the context before it, and its row."""
+    found, before, rows, hashes = [np.empty(0, np.uint64)], [np.empty(0, np.uint32)], [np.empty(0, np.int32)], SpanHashes()
     for row, data, offsets in text_chunks(texts):
         starts, ends, first = word_bounds(data := LOWER_ASCII[data], offsets)
         sizes = np.diff(first) + 1
         words = np.full(sizes.sum(), END, np.uint64)
-        rows.append(row + np.repeat(np.arange(len(sizes)), sizes))
+        rows.append((row + np.repeat(np.arange(len(sizes)), sizes)).astype(np.int32))
         is_word = np.ones(len(words), bool)
         is_word[np.cumsum(sizes) - 1] = False
         words[is_word] = hashes.load(data).of(starts, ends)
-        before = np.r_[END, words[:-1]]
-        place = np.minimum(np.searchsorted(contexts, before), len(contexts) - 1)
-        place[contexts[place] != before] = len(contexts)
-        keys.append((words & ~CONTEXT_BITS) | place.astype(np.uint64))
-    return np.concatenate(keys), np.concatenate(rows)
+        found.append(words)
+        before.append((np.r_[END, words[:-1]] >> HALF).astype(np.uint32))
+    return np.concatenate(found), np.concatenate(before), np.concatenate(rows)
 
 
-def _by_shard(keys: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]]:
-    shard = ((keys >> np.uint64(8)) % np.uint64(shards)).astype(np.int64)
-    order = np.argsort(shard, kind="stable")
-    found, start = np.unique(shard[order], return_index=True)
-    yield from zip(found.tolist(), np.split(order, start[1:]))
+def distinct_pairs(words: np.ndarray, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct pairs, ordered by word and context, and the place of each given pair among them."""
+    order = np.lexsort((contexts, words))
+    words, contexts = words[order], contexts[order]
+    new = np.ones(len(words), bool)
+    new[1:] = (words[1:] != words[:-1]) | (contexts[1:] != contexts[:-1])
+    place = np.empty(len(words), np.int64)
+    place[order] = np.cumsum(new) - 1
+    return words[new], contexts[new], place
 
 
-COUNTED = "shard int, block int, keys array<long>, counts array<long>"
+def runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First place and length of each run of equal values."""
+    first = np.flatnonzero(np.r_[True, values[1:] != values[:-1]][: len(values)])
+    return first, np.diff(np.r_[first, len(values)])
 
 
-def _counted(block: int, texts: pa.Array, learn: np.ndarray, contexts: np.ndarray, shards: int) -> pa.Table:
-    """One row for each shard: the block's distinct pairs and how often each occurs in texts to learn from."""
-    keys, rows = pairs(texts, contexts)
-    keys, place = np.unique(keys, return_inverse=True)
-    counts = np.bincount(place, learn[rows], len(keys)).astype(np.int64)
-    found = [(shard, block, keys[own].view(np.int64), counts[own]) for shard, own in _by_shard(keys, shards)] if len(keys) else []
-    kinds = [pa.int32(), pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int64())]
-    columns = list(zip(*found)) or [[]] * 4
-    return pa.table([pa.array(c, k) for c, k in zip(columns, kinds)], ["shard", "block", "keys", "counts"])
+def shard_of(top_bits: np.ndarray, shards: int) -> np.ndarray:
+    """The shard for 32 bits of a hash; larger hashes have no smaller shard."""
+    return ((top_bits.astype(np.uint64) * np.uint64(shards)) >> HALF).astype(np.int64)
 
 
-def _tables(customers: np.ndarray, new: np.ndarray, rng: np.random.Generator) -> np.ndarray:
-    """Tables that each dish's customers take, seated in turn; ``new`` weighs a new table.
+def _flat(table: pa.Table, name: str) -> np.ndarray:
+    return np.concatenate([np.empty(0, np.int32), *(c.flatten().to_numpy() for c in table[name].chunks)])
 
-    The first customer opens a table. Later ones are seated in groups that
-    grow with the number already seated.
+
+def _list_ends(table: pa.Table, name: str) -> np.ndarray:
+    return np.cumsum(np.concatenate([c.value_lengths().to_numpy() for c in table[name].chunks]))
+
+
+def _lists(values: np.ndarray, ends: np.ndarray, kind: pa.DataType) -> pa.Array:
+    """One list for each end, of the values since the one before."""
+    return pa.LargeListArray.from_arrays(pa.array(np.r_[0, ends], pa.int64()), pa.array(values, kind)).cast(pa.list_(kind))
+
+
+COUNTED = "shard int, block int, words array<long>, sizes array<int>, contexts array<int>, counts array<int>"
+
+
+def _counted(block: int, texts: pa.Array, learn: np.ndarray, shards: int) -> pa.Table:
+    """One row for each shard: the block's distinct pairs and how often each occurs in texts to learn from.
+
+    ``sizes`` is the number of contexts of each word.
     """
+    words, before, rows = tokens(texts)
+    words, contexts, place = distinct_pairs(words, before)
+    counts = np.bincount(place, learn[rows], len(words)).astype(np.int32)
+    first, sizes = runs(words)
+    start, n_words = runs(shard := shard_of(words[first] >> HALF, shards))
+    word_ends = start + n_words
+    pair_ends = np.cumsum(sizes)[word_ends - 1]
+    columns = [pa.array(shard[start], pa.int32()), pa.array(np.full(len(start), block), pa.int32())]
+    columns += [_lists(words[first].view(np.int64), word_ends, pa.int64()), _lists(sizes, word_ends, pa.int32())]
+    columns += [_lists(contexts.view(np.int32), pair_ends, pa.int32()), _lists(counts, pair_ends, pa.int32())]
+    return pa.table(columns, ["shard", "block", "words", "sizes", "contexts", "counts"])
+
+
+def seated_tables(customers: np.ndarray, new: np.ndarray, rng: np.random.Generator) -> np.ndarray:
+    """Tables that each dish's customers take, seated in turn; ``new`` weighs a new table. The first customer opens one."""
     tables, seated = np.minimum(customers, 1).astype(float), 1
     left = np.flatnonzero(customers > 1)
     while len(left):
-        group = np.minimum(customers[left] - seated, max(1, seated // 8))
+        group = max(1, seated // SINGLY)
         chance = new[left] / (new[left] + np.maximum(seated - DISCOUNT * tables[left], 1e-9))
-        tables[left] += rng.binomial(group, chance)
-        seated += max(1, seated // 8)
+        if group == 1:
+            tables[left] += rng.random(len(left)) < chance
+        else:
+            tables[left] += rng.binomial(np.minimum(group, customers[left] - seated), chance)
+        seated += group
         left = left[customers[left] > seated]
     return tables
 
 
 class Restaurants:
-    """The customers of one shard's words."""
-
-    def __init__(self, keys: np.ndarray, counts: np.ndarray, n_contexts: int, seed: int) -> None:
-        self.context, self.counts, self.n = (keys & CONTEXT_BITS).astype(int), counts, n_contexts
-        self.words, self.word = np.unique(keys >> np.uint64(8), return_inverse=True)
-        self.word_counts = np.bincount(self.word, counts, len(self.words)).astype(np.int64)
+    """The customers of one shard's words in all restaurants, from the rows that blocks sent."""
+
+    def __init__(self, table: pa.Table, seed: int) -> None:
+        words = np.repeat(_flat(table, "words").view(np.uint64), _flat(table, "sizes"))
+        words, contexts, self.place = distinct_pairs(words, _flat(table, "contexts").view(np.uint32))
+        self.counts = np.bincount(self.place, _flat(table, "counts"), len(words)).astype(np.int64)
+        first, sizes = runs(words)
+        self.word = np.repeat(np.arange(len(first)), sizes)
+        self.contexts, self.context = np.unique(contexts, return_inverse=True)
+        self.word_counts = np.add.reduceat(self.counts, first)
+        self.n_words = int((self.word_counts > 0).sum())
         self.rng = np.random.default_rng(seed)
-        self.parent = None
 
-    def sweep(self, totals: np.ndarray | None, shards: int) -> np.ndarray:
-        """Seat all customers once; returns this shard's part of the totals.
+    def by_context(self, values: np.ndarray) -> np.ndarray:
+        return np.bincount(self.context, values, len(self.contexts)).astype(np.int64)
+
+    def sweeps(self, shards: int) -> Iterator[int]:
+        """Seat all customers again and again, and stop at each sweep to average.
 
-        Totals are customers and tables of each context, then customers and
-        tables of the parent, words and tokens. Without them, this shard
-        stands for all.
+        Tables of other shards are estimated from the own ones; a context with
+        one table here is taken to have none elsewhere.
         """
-        if totals is None:
-            customers = np.bincount(self.context, self.counts, self.n) * shards
-            totals = np.r_[customers, customers / 2, customers.sum() / 2, customers.sum() / 4, max(1, (self.word_counts > 0).sum()) * shards, 0]
-        tables, (parent_customers, parent_tables, words) = totals[self.n : 2 * self.n], totals[2 * self.n : 2 * self.n + 3]
-        base = np.where(self.word_counts > 0, (1 - UNSEEN) / max(words, 1), UNSEEN)
-        fresh = (STRENGTH + DISCOUNT * parent_tables) * base
-        if self.parent is None:
-            self.parent = (self.word_counts + fresh) / (self.word_counts.sum() * shards + STRENGTH + DISCOUNT * parent_tables)
-        own = _tables(self.counts, (STRENGTH + DISCOUNT * tables[self.context]) * self.parent[self.word], self.rng)
-        guests = np.bincount(self.word, own, len(self.words)).astype(np.int64)
-        above = _tables(guests, fresh, self.rng)
-        self.parent = (guests - DISCOUNT * above + fresh) / (STRENGTH + parent_customers)
-        spread = STRENGTH + DISCOUNT * tables[self.context]
-        served = totals[: self.n][self.context] + STRENGTH
-        self.chance = (self.counts - DISCOUNT * own + spread * self.parent[self.word]) / served
-        sums = [np.bincount(self.context, x, self.n) for x in (self.counts, own)]
-        return np.r_[sums[0], sums[1], guests.sum(), above.sum(), (self.word_counts > 0).sum(), self.word_counts.sum()]
-
-
-def _merged(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct keys of a shard, their counts, and the place of every block's keys among them."""
-    flat = lambda name: np.concatenate([c.flatten().to_numpy() for c in table[name].chunks])
-    keys, place = np.unique(flat("keys").view(np.uint64), return_inverse=True)
-    return keys, np.bincount(place, flat("counts"), len(keys)).astype(np.int64), place
-
-
-def _learn_totals(docs: DataFrame, contexts: np.ndarray, shards: int) -> np.ndarray:
-    n = len(contexts) + 1
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, len(batch), 4000):
-                part = batch.slice(at, 4000)
-                yield from _counted(0, part["text"], part["learn"].to_numpy(zero_copy_only=False), contexts, shards).to_batches()
-
-    def seat(key: tuple, table: pa.Table) -> pa.Table:
-        keys, counts, _ = _merged(table)
-        shard, totals = Restaurants(keys, counts, n, key[0].as_py()), None
-        for _ in range(SWEEPS):
-            part = shard.sweep(totals, shards)
-            totals = part * shards
-        return pa.table([pa.array(range(len(part))), pa.array(part)], ["at", "part"])
-
-    rows = docs.filter("learn").select("text", "learn").mapInArrow(count, COUNTED)
-    parts = rows.groupBy("shard").applyInArrow(seat, "at long, part double").groupBy("at").agg(F.sum("part")).collect()
-    return np.array([part for _, part in sorted(parts)] or [0.0] * (2 * n + 4))
-
-
-def _frequent_words(docs: DataFrame) -> np.ndarray:
-    """Sorted hashes of the most frequent words of all texts to learn from, and of the end of a text."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = SpanHashes()
-        for batch in batches:
-            for _, data, offsets in text_chunks(batch["text"]):
-                starts, ends, _ = word_bounds(data := LOWER_ASCII[data], offsets)
-                words, n = np.unique(hashes.load(data).of(starts, ends), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n)], ["word", "n"])
-
-    words = docs.filter("learn").select("text").mapInArrow(count, "word long, n long")
-    top = words.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(CONTEXTS).collect()
-    return np.unique(np.r_[np.array([r["word"] for r in top], np.int64).view(np.uint64), END])
+        seen = self.word_counts > 0
+        base, parent = self.base(self.n_words * shards), self.word_counts / max(self.word_counts.sum() * shards, 1)
+        self.tables, self.parent_tables = self.counts > 0, seen
+        for i in range(SWEEPS):
+            own = self.by_context(self.tables)
+            others = (shards - 1) * np.maximum(own - 1, 0)
+            self.tables = seated_tables(self.counts, (STRENGTH + DISCOUNT * (own + others))[self.context] * parent[self.word], self.rng)
+            self.guests = np.bincount(self.word, self.tables, len(seen)).astype(np.int64)
+            self.parent_tables = seated_tables(self.guests, (STRENGTH + DISCOUNT * self.parent_tables.sum() * shards) * base, self.rng)
+            parent = self.parent_chance(base, self.guests.sum() * shards, self.parent_tables.sum() * shards)
+            if i >= SWEEPS - AVERAGED:
+                yield i - SWEEPS + AVERAGED
+
+    def base(self, n_words: int) -> np.ndarray:
+        """Probability of each word before anything is known but how many words there are."""
+        return np.where(self.word_counts > 0, (1 - UNSEEN) / max(n_words, 1), UNSEEN)
+
+    def parent_chance(self, base: np.ndarray, guests: int, parent_tables: int) -> np.ndarray:
+        """Predictive probability of each word in the parent, given all its customers and tables."""
+        return (self.guests - DISCOUNT * self.parent_tables + (STRENGTH + DISCOUNT * parent_tables) * base) / (STRENGTH + guests)
+
+    def chance(self, parent: np.ndarray, customers: np.ndarray, tables: np.ndarray) -> np.ndarray:
+        """Predictive probability of every pair's word after its context, given all customers and tables of the contexts."""
+        spread = (STRENGTH + DISCOUNT * tables)[self.context]
+        return (self.counts - DISCOUNT * self.tables + spread * parent[self.word]) / (STRENGTH + customers[self.context])
+
+
+def _numbered(name: str) -> list[str]:
+    return [f"{name}_{i}" for i in range(AVERAGED)]
+
+
+def _names(schema: str) -> list[str]:
+    return [column.split()[0] for column in schema.split(", ")]
+
+
+#: Customers and, for each sweep to average, tables of a context.
+BY_CONTEXT = ["customers", *_numbered("tables")]
+#: Sums over a shard's words, and those over all contexts: tokens and the parent's customers.
+BY_SHARD = ["words", *_numbered("parent_tables")]
+TOTALS = ["tokens", *_numbered("guests"), *BY_SHARD]
+_columns = lambda names, kind: ", ".join(f"{name} {kind}" for name in names)
+REPORTED = f"part int, shard int, contexts array<int>, {_columns(BY_CONTEXT, 'array<long>')}, {_columns(BY_SHARD, 'long')}"
+SUMMED = f"part int, shard int, {_columns(BY_CONTEXT, 'array<long>')}, {_columns(TOTALS, 'long')}"
+
+
+def _report(key: tuple, table: pa.Table, shards: int) -> pa.Table:
+    """A shard's customers and tables by context, one row for each part of the contexts. The first row has the shard's own sums."""
+    own = Restaurants(table, key[0].as_py())
+    values, sums = [own.by_context(own.counts)], [own.n_words]
+    for _ in own.sweeps(shards):
+        values.append(own.by_context(own.tables))
+        sums.append(own.parent_tables.sum())
+    start, n = runs(part := shard_of(own.contexts, shards))
+    columns = [pa.array(part[start], pa.int32()), pa.array([key[0].as_py()] * len(start), pa.int32())]
+    columns += [_lists(own.contexts.view(np.int32), start + n, pa.int32()), *(_lists(x, start + n, pa.int64()) for x in values)]
+    release_memory()
+    return pa.table([*columns, *(_once(x, len(start)) for x in sums)], _names(REPORTED))
+
+
+def _once(value: int, rows: int) -> pa.Array:
+    """A column whose sum is the value."""
+    return pa.array([int(value)] + [0] * (rows - 1), pa.int64())
+
+
+def _sum_reports(key: tuple, table: pa.Table) -> pa.Table:
+    """Every shard's contexts again, with the totals of all shards. The first row has the sums over this part's contexts."""
+    contexts, place = np.unique(_flat(table, "contexts").view(np.uint32), return_inverse=True)
+    sums = [np.bincount(place, _flat(table, name), len(contexts)).astype(np.int64) for name in BY_CONTEXT]
+    ends = _list_ends(table, "contexts")
+    columns = [table["part"], table["shard"], *(_lists(x[place], ends, pa.int64()) for x in sums)]
+    return pa.table([*columns, *(_once(x.sum(), len(table)) for x in sums), *(table[name] for name in BY_SHARD)], _names(SUMMED))
+
+
+ANSWERED = "block int, shard int, logs array<float>, seen array<long>, tokens long, words long"
+
+
+def _answer(key: tuple, table: pa.Table, sums: pa.Table, shards: int) -> pa.Table:
+    """For every block the log10 probabilities of the pairs it sent and the counts of their words."""
+    own, sums = Restaurants(table, key[0].as_py()), sums.sort_by("part")
+    total = {name: sums[f"all_{name}"][0].as_py() for name in TOTALS}
+    customers, base, chance = _flat(sums, "customers"), own.base(total["words"]), np.zeros(len(own.counts))
+    for i in own.sweeps(shards):
+        parent = own.parent_chance(base, total[f"guests_{i}"], total[f"parent_tables_{i}"])
+        chance += own.chance(parent, customers, _flat(sums, f"tables_{i}")) / AVERAGED
+    first = np.cumsum(np.r_[0, _flat(table, "sizes")])[:-1]
+    logs = _lists(np.log10(chance).astype(np.float32)[own.place], _list_ends(table, "contexts"), pa.float32())
+    seen = _lists(own.word_counts[own.word[own.place[first]]], _list_ends(table, "words"), pa.int64())
+    same = lambda value: pa.array([value] * len(table), pa.int64())
+    release_memory()
+    return pa.table([table["block"], table["shard"], logs, seen, same(total["tokens"]), same(total["words"])], _names(ANSWERED))
+
+
+SCORED = "id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+
+
+def _score(texts: pa.Table, answers: pa.Table) -> pa.Table:
+    """Sums over the tokens of every text in a block."""
+    words, before, row = tokens(one_array(texts["text"]))
+    words, _, place = distinct_pairs(words, before)
+    answers = answers.sort_by("shard")
+    n_tokens, n_words = answers["tokens"][0].as_py(), answers["words"][0].as_py()
+    seen = np.repeat(_flat(answers, "seen"), runs(words)[1])
+    base = np.log10((seen + 0.5) / (n_tokens + 0.5 * (n_words + 1)))
+    sums = lambda values: np.bincount(row, values[place], len(texts))
+    whole = lambda values: pa.array(values.astype(np.int64))
+    columns = [whole(np.bincount(row, minlength=len(texts))), whole(sums(seen > 0)), whole(np.full(len(texts), n_tokens))]
+    columns += [pa.array(sums(base)), pa.array(sums(_flat(answers, "logs")))]
+    return pa.table([texts["id"], *columns], _names(SCORED))
 
 
 def n_blocks(docs: DataFrame, least: int) -> int:
@@ -188,51 +279,32 @@ def one_array(texts: pa.ChunkedArray) -> pa.Array:
 def score_texts(docs: DataFrame, learn: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Log10 probability of every text, learned from the rows where the ``learn`` column is true.
 
-    Each text ends with an end token. ``n_known`` counts tokens seen in
-    training, ``train_tokens`` all of those; ``base_score`` is the score of
-    smoothed word frequencies. Null and empty texts have the end token only.
+    Ids must be whole numbers. Each text ends with an end token. ``n_known``
+    counts tokens seen in training, ``train_tokens`` all of those;
+    ``base_score`` is the score of smoothed word frequencies. Null and empty
+    texts have the end token only.
     """
-    shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     rows = docs.select(F.col(id_col).cast("long").alias("id"), text.alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"))
-    contexts = _frequent_words(rows)
-    totals = _learn_totals(rows, contexts, shards)
-    n, (words, tokens) = len(contexts) + 1, totals[-2:]
-    rows = rows.withColumn("block", F.pmod(F.xxhash64("id", F.octet_length("text")), F.lit(n_blocks(rows, shards))).cast("int"))
+    shards = n_blocks(rows, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    rows = rows.withColumn("block", F.pmod(F.xxhash64("id", F.octet_length("text")), F.lit(shards)).cast("int"))
 
     def ask(key: tuple, table: pa.Table) -> pa.Table:
-        return _counted(key[0].as_py(), one_array(table["text"]), table["learn"].to_numpy(), contexts, shards)
+        return _counted(key[0].as_py(), one_array(table["text"]), table["learn"].to_numpy(), shards)
 
-    def answer(key: tuple, table: pa.Table) -> pa.Table:
-        keys, counts, place = _merged(table)
-        shard, chance = Restaurants(keys, counts, n, key[0].as_py()), np.zeros(len(keys))
-        for i in range(SWEEPS):
-            shard.sweep(totals, shards)
-            chance += shard.chance * (i >= SWEEPS - AVERAGED)
-        logs, seen = np.log10(chance / AVERAGED), shard.word_counts[shard.word]
-        ends = np.cumsum([len(k) for c in table["keys"].chunks for k in c])[:-1]
-        columns = [np.split(x[place], ends) for x in (logs.astype(np.float32), seen)]
-        arrays = [pa.array(columns[0], pa.list_(pa.float32())), pa.array(columns[1], pa.list_(pa.int64()))]
-        return pa.table([table["block"], table["shard"], *arrays], ["block", "shard", "logs", "seen"])
-
-    def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
-        keys, row = pairs(one_array(texts["text"]), contexts)
-        keys, place = np.unique(keys, return_inverse=True)
-        logs, seen = np.zeros(len(keys)), np.zeros(len(keys), np.int64)
-        found = {r["shard"]: r for r in answers.to_pylist()} if len(keys) else {}
-        for shard, own in _by_shard(keys, shards) if len(keys) else ():
-            logs[own], seen[own] = found[shard]["logs"], found[shard]["seen"]
-        base = np.log10((seen + 0.5) / (tokens + 0.5 * (words + 1)))
-        sums = lambda values: np.bincount(row, values[place], len(texts))
-        whole = lambda values: pa.array(values.astype(np.int64))
-        columns = [whole(np.bincount(row, minlength=len(texts))), whole(sums(seen > 0)), whole(np.full(len(texts), tokens))]
-        names = ["id", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
-        return pa.table([texts["id"], *columns, pa.array(sums(base)), pa.array(sums(logs))], names)
+    def report(key: tuple, table: pa.Table) -> pa.Table:
+        return _report(key, table, shards)
+
+    def answer(key: tuple, table: pa.Table, sums: pa.Table) -> pa.Table:
+        return _answer(key, table, sums, shards)
 
     blocks = rows.groupBy("block")
-    answers = blocks.applyInArrow(ask, COUNTED).groupBy("shard").applyInArrow(answer, "block int, shard int, logs array<float>, seen array<long>")
-    schema = "id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    return blocks.cogroup(answers.groupBy("block")).applyInArrow(score, schema).withColumnRenamed("id", id_col)
+    asked = blocks.applyInArrow(ask, COUNTED).groupBy("shard")
+    sums = asked.applyInArrow(report, REPORTED).groupBy("part").applyInArrow(_sum_reports, SUMMED)
+    totals = sums.agg(*(F.sum(name).alias(f"all_{name}") for name in TOTALS))
+    sums = sums.drop(*TOTALS).crossJoin(F.broadcast(totals))
+    answers = asked.cogroup(sums.groupBy("shard")).applyInArrow(answer, ANSWERED)
+    return blocks.cogroup(answers.groupBy("block")).applyInArrow(_score, SCORED).withColumnRenamed("id", id_col)
 
 
 def run_text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
