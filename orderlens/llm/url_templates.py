@@ -4,8 +4,9 @@ A template is a path in which variable segments are wildcards. The templates
 of a host form a tree that is built level by level. Where a page shares its
 segment with only a small share of its branch, as with ids and dates, the
 segments are variable and become one wildcard, except those whose labels
-differ from the others'. Elsewhere segments are sections: one with labelled
-pages never shares a wildcard with one without. A template is rejected if the
+differ from the others'. Elsewhere every segment is a section of its own. A
+branch whose pages are all blocked, all allowed or all without a label is not
+divided further. A template is rejected if the
 smoothed share of blocked pages among its labelled pages is high. Pages that
 an explicit rule judges are the labels.
 """
@@ -21,12 +22,8 @@ from orderlens.runtime import cut_lineage
 from orderlens.sources.tables import read_table
 
 ANY = "*"
-#: Segments per template; what follows is one tail.
-LEVELS = 4
 #: Segments are variable if a page's own segment holds, on average, at most this share of the branch's pages.
 VARIABLE_SHARE = 0.05
-#: A section without labels on fewer pages is not named in the template.
-MIN_PAGES = 3
 #: Chance, for all segments of a branch together, of taking labels for different that are alike.
 ERROR = 0.01
 #: Labelled pages that the prior counts for, and its blocked share.
@@ -81,30 +78,35 @@ def path_templates(pages: DataFrame) -> DataFrame:
     """Adds ``template`` to rows of ``host``, ``path`` and ``block`` (null if not labelled).
 
     Each level joins the pages with the segments that stay apart there. The
-    pages are stored after each level.
+    pages are stored after each level. The tree is as deep as labels differ
+    within a branch; what follows in a path is one tail.
     """
     segments = F.filter(F.split("path", "/"), lambda s: s != "")
-    rows = pages.withColumns({"__segments": segments, "template": F.lit("")})
-    for level in range(LEVELS):
-        rows = rows.withColumn("__segment", F.get("__segments", F.lit(level)))
-        labelled, blocked = F.count("block"), F.count_if("block")
-        branches = rows.filter("__segment IS NOT NULL").groupBy("host", "template", "__segment").agg(F.count("*").alias("pages"), labelled.alias("n"), blocked.alias("b"))
+    rows = pages.withColumns({"__segments": segments, "template": F.lit(""), "__open": F.lit(True)})
+    level = 0
+    while not (going_on := rows.filter(F.col("__open") & (F.size("__segments") > level))).isEmpty():
+        labelled, blocked, segment = F.count("block"), F.count_if("block"), F.get("__segments", F.lit(level))
+        branches = going_on.groupBy("host", "template", segment.alias("__segment")).agg(F.count("*").alias("pages"), labelled.alias("n"), blocked.alias("b"))
         squares = F.sum(F.col("pages").cast("double") * F.col("pages"))
         parents = branches.groupBy("host", "template").agg(
             F.count("*").alias("size"), F.sum("pages").alias("all_pages"), F.sum("n").alias("all_n"), F.sum("b").alias("all_b"), squares.alias("squares")
         )
+        one_kind = F.greatest(F.col("all_b"), F.col("all_n") - F.col("all_b"), F.col("all_pages") - F.col("all_n")) == F.col("all_pages")
+        mixed = parents.filter(~one_kind)
         variable = F.col("squares") <= VARIABLE_SHARE * F.col("all_pages") * F.col("all_pages")
         surprise = lambda found, all_found: _surprise(found, F.col("pages"), all_found, F.col("all_pages"))
         most = F.greatest(surprise(F.col("b"), F.col("all_b")), surprise(F.col("n") - F.col("b"), F.col("all_n") - F.col("all_b")))
-        one_kind = F.greatest(F.col("all_b"), F.col("all_n") - F.col("all_b"), F.col("all_pages") - F.col("all_n")) == F.col("all_pages")
-        section = (F.col("pages") >= MIN_PAGES) | ((F.col("n") > 0) & ~one_kind)
-        unlike = F.when(variable, most > F.log(F.col("size") / ERROR)).otherwise(section)
-        apart = branches.join(parents, ["host", "template"]).filter(unlike).select("host", "template", "__segment", F.lit(True).alias("__apart"))
-        shown = F.when(F.col("__segment").isNull(), "").when(F.col("__apart"), F.concat(F.lit("/"), "__segment")).otherwise(f"/{ANY}")
-        rows = rows.join(apart, ["host", "template", "__segment"], "left").withColumn("template", F.concat("template", shown))
-        rows = cut_lineage(rows.drop("__apart"))
-    tail = F.when(F.size("__segments") > LEVELS, f"/{ANY}{ANY}").otherwise("")
-    return rows.withColumn("template", F.concat("template", tail)).drop("__segments", "__segment")
+        apart = branches.join(mixed, ["host", "template"]).filter(~variable | (most > F.log(F.col("size") / ERROR)))
+        rows = rows.withColumn("__segment", F.when(F.col("__open"), segment))
+        rows = rows.join(mixed.select("host", "template", F.lit(True).alias("__mixed")), ["host", "template"], "left")
+        rows = rows.join(apart.select("host", "template", "__segment", F.lit(True).alias("__apart")), ["host", "template", "__segment"], "left")
+        still_open = F.col("__segment").isNotNull() & F.col("__mixed").isNotNull()
+        tail = F.when(F.col("__segment").isNull(), "").when(F.col("__mixed").isNull(), f"/{ANY}{ANY}")
+        shown = tail.when(F.col("__apart"), F.concat(F.lit("/"), "__segment")).otherwise(f"/{ANY}")
+        rows = rows.withColumns({"template": F.concat("template", shown), "__open": still_open}).drop("__mixed", "__apart", "__segment")
+        rows = cut_lineage(rows)
+        level += 1
+    return rows.drop("__segments", "__open")
 
 
 def judge_urls(pages: DataFrame, rules: list[Rule], id_col: str = "page_id", url_col: str = "url") -> DataFrame:
