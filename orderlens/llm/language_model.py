@@ -11,7 +11,7 @@ No task holds the whole vocabulary:
 1. The corpus is dealt in blocks of documents. A block counts its distinct
    (context, word) pairs and sends them, by word, to shards.
 2. A shard has all customers of its words, in all restaurants. It seats them
-   and reports the customers and tables of each context, by context.
+   and reports the customers of each context and how many joined a table.
 3. The reports are added up and the totals go back to the shards. These repeat
    the same sweeps and send every block the probabilities of its pairs. With
    the true totals, the probabilities after each context add up to one.
@@ -190,22 +190,22 @@ def _names(schema: str) -> list[str]:
     return [column.split()[0] for column in schema.split(", ")]
 
 
-#: Customers and, for each sweep to average, tables of a context.
-BY_CONTEXT = ["customers", *_numbered("tables")]
-#: Sums over a shard's words, and those over all contexts: tokens and the parent's customers.
+#: Customers of a context and, for each sweep to average, those that joined a table; most contexts have none, which packs well.
+BY_CONTEXT = ["customers", *_numbered("joined")]
+#: Sums over a shard's words, and those over all contexts.
 BY_SHARD = ["words", *_numbered("parent_tables")]
-TOTALS = ["tokens", *_numbered("guests"), *BY_SHARD]
+TOTALS = ["tokens", *_numbered("all_joined"), *BY_SHARD]
 _columns = lambda names, kind: ", ".join(f"{name} {kind}" for name in names)
 REPORTED = f"part int, shard int, contexts array<int>, {_columns(BY_CONTEXT, 'array<long>')}, {_columns(BY_SHARD, 'long')}"
 SUMMED = f"part int, shard int, {_columns(BY_CONTEXT, 'array<long>')}, {_columns(TOTALS, 'long')}"
 
 
 def _report(key: tuple, table: pa.Table, shards: int) -> pa.Table:
-    """A shard's customers and tables by context, one row for each part of the contexts. The first row has the shard's own sums."""
+    """A shard's customers by context, one row for each part of the contexts. The first row has the shard's own sums."""
     own = Restaurants(table, key[0].as_py())
     values, sums = [own.by_context(own.counts)], [own.n_words]
     for _ in own.sweeps(shards):
-        values.append(own.by_context(own.tables))
+        values.append(own.by_context(own.counts - own.tables))
         sums.append(own.parent_tables.sum())
     start, n = runs(part := shard_of(own.contexts, shards))
     columns = [pa.array(part[start], pa.int32()), pa.array([key[0].as_py()] * len(start), pa.int32())]
@@ -234,11 +234,11 @@ ANSWERED = "block int, shard int, logs array<float>, seen array<long>, tokens lo
 def _answer(key: tuple, table: pa.Table, sums: pa.Table, shards: int) -> pa.Table:
     """For every block the log10 probabilities of the pairs it sent and the counts of their words."""
     own, sums = Restaurants(table, key[0].as_py()), sums.sort_by("part")
-    total = {name: sums[f"all_{name}"][0].as_py() for name in TOTALS}
+    total = {name: sums[f"total_{name}"][0].as_py() for name in TOTALS}
     customers, base, chance = _flat(sums, "customers"), own.base(total["words"]), np.zeros(len(own.counts))
     for i in own.sweeps(shards):
-        parent = own.parent_chance(base, total[f"guests_{i}"], total[f"parent_tables_{i}"])
-        chance += own.chance(parent, customers, _flat(sums, f"tables_{i}")) / AVERAGED
+        parent = own.parent_chance(base, total["tokens"] - total[f"all_joined_{i}"], total[f"parent_tables_{i}"])
+        chance += own.chance(parent, customers, customers - _flat(sums, f"joined_{i}")) / AVERAGED
     first = np.cumsum(np.r_[0, _flat(table, "sizes")])[:-1]
     logs = _lists(np.log10(chance).astype(np.float32)[own.place], _list_ends(table, "contexts"), pa.float32())
     seen = _lists(own.word_counts[own.word[own.place[first]]], _list_ends(table, "words"), pa.int64())
@@ -301,7 +301,7 @@ def score_texts(docs: DataFrame, learn: str, id_col: str = "doc_id", text_col: s
     blocks = rows.groupBy("block")
     asked = blocks.applyInArrow(ask, COUNTED).groupBy("shard")
     sums = asked.applyInArrow(report, REPORTED).groupBy("part").applyInArrow(_sum_reports, SUMMED)
-    totals = sums.agg(*(F.sum(name).alias(f"all_{name}") for name in TOTALS))
+    totals = sums.agg(*(F.sum(name).alias(f"total_{name}") for name in TOTALS))
     sums = sums.drop(*TOTALS).crossJoin(F.broadcast(totals))
     answers = asked.cogroup(sums.groupBy("shard")).applyInArrow(answer, ANSWERED)
     return blocks.cogroup(answers.groupBy("block")).applyInArrow(_score, SCORED).withColumnRenamed("id", id_col)

@@ -70,7 +70,7 @@ def test_probabilities_after_a_context_add_up_to_one():
     reports = pa.concat_tables([language_model._report(t["shard"], t, shards) for t in by_shard])
     sums = pa.concat_tables([language_model._sum_reports(None, reports.filter(pc.equal(reports["part"], i))) for i in range(shards)])
     for name in language_model.TOTALS:
-        sums = sums.append_column(f"all_{name}", pa.array([pc.sum(sums[name]).as_py()] * len(sums)))
+        sums = sums.append_column(f"total_{name}", pa.array([pc.sum(sums[name]).as_py()] * len(sums)))
     mass, followers = Counter(), Counter()
     for i, t in enumerate(by_shard):
         [row] = language_model._answer(t["shard"], t, sums.filter(pc.equal(sums["shard"], i)), shards).to_pylist()
