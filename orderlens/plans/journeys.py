@@ -60,17 +60,20 @@ def customers_won_by_product(profiles: DataFrame) -> DataFrame:
     """Per product: its buyers, the customers whose first product it was, and what these spent on anything.
 
     Unnests the stored maps with a lateral join. A product that won no
-    customer has none and a revenue of zero.
+    customer has none and a revenue of zero. The first product and the spend
+    are taken from a profile before it is unnested, so that no product's row
+    carries the whole profile with it.
     """
-    unnested = profiles.lateralJoin(
+    everything = F.reduce(F.map_values("product_revenues"), F.lit(0.0), lambda total, one: total + one)
+    buyers = profiles.select("product_revenues", F.try_element_at("product_sequence", F.lit(1)).alias("first_product_id"), everything.alias("spent"))
+    unnested = buyers.lateralJoin(
         profiles.sparkSession.tvf.explode(F.col("product_revenues").outer()).toDF("product_id", "revenue")
     )
-    won = F.col("product_id") == F.try_element_at("product_sequence", F.lit(1))
-    everything = F.reduce(F.map_values("product_revenues"), F.lit(0.0), lambda total, one: total + one)
+    won = F.col("product_id") == F.col("first_product_id")
     return unnested.groupBy("product_id").agg(
         F.count("*").alias("buyers"),
         F.count_if(won).alias("customers_won"),
-        F.sum(F.when(won, everything).otherwise(0.0)).alias("revenue_of_won_customers"),
+        F.sum(F.when(won, F.col("spent")).otherwise(0.0)).alias("revenue_of_won_customers"),
     )
 
 

@@ -37,3 +37,10 @@ def test_later_purchases_leave_the_sequence_as_it_is(spark):
     assert before.product_sequence == after.product_sequence == ["d", "a", "b"]
     assert before.product_revenues | {"d": 10.0} == after.product_revenues
     assert product_profiles(spark.createDataFrame([], schema)).count() == 0
+
+
+def test_unnested_rows_do_not_carry_the_whole_profile(spark, tmp_path):
+    spark.createDataFrame([("x", {"a": 1.0}, ["a"])], PROFILES).write.parquet(f"{tmp_path}/profiles")
+    plan = customers_won_by_product(spark.read.schema(PROFILES).parquet(f"{tmp_path}/profiles"))._jdf.queryExecution().executedPlan().toString()
+    [unnest] = [line for line in plan.splitlines() if "Generate explode" in line]
+    assert unnest.count("product_revenues") == 1
