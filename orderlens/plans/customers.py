@@ -265,14 +265,18 @@ def customer_purchase_arrays(enriched: DataFrame) -> DataFrame:
     )
 
 
-def orders_with_first_order(enriched: DataFrame) -> DataFrame:
-    """Each order with its customer's first order date and 'yyyy-MM' cohort month.
+def dealt_anew(groups: DataFrame) -> DataFrame:
+    """Rows of an aggregate, spread without regard to its key.
 
-    The dates are dealt out anew after their aggregate. The join then shuffles
-    both sides itself, and adaptive execution can split a customer with many orders.
+    A join with them then shuffles both sides itself, and adaptive execution
+    can split a customer or product with many orders.
     """
-    first = enriched.groupBy("customer_id").agg(F.min("order_date").alias("first_order_date"))
-    first = first.repartition(int(enriched.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return groups.repartition(int(groups.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
+def orders_with_first_order(enriched: DataFrame) -> DataFrame:
+    """Each order with its customer's first order date and 'yyyy-MM' cohort month."""
+    first = dealt_anew(enriched.groupBy("customer_id").agg(F.min("order_date").alias("first_order_date")))
     return enriched.select("order_id", "customer_id", "order_date").join(first, "customer_id").select(
         "order_id",
         "customer_id",
@@ -307,7 +311,8 @@ def customer_order_timeline(enriched: DataFrame) -> DataFrame:
     """Per order: recency and value rank within its customer, product stats, neighbours.
 
     The whole table is numbered in customer order (distributed, no window
-    per customer), so a hot customer's orders spread over many tasks.
+    per customer), so a hot customer's orders spread over many tasks. Totals
+    are dealt anew before they are joined, so that these joins can be split too.
     Neighbours are found by joining on sequence number +/- 1, ranks from
     each customer's first and last sequence number.
     """
@@ -319,7 +324,7 @@ def customer_order_timeline(enriched: DataFrame) -> DataFrame:
         [F.col("customer_id").asc_nulls_first(), F.col("order_date").asc_nulls_first(), F.col("order_id").asc()],
         out="seq",
     ).drop("_rows_total")
-    last = seq.groupBy("customer_id").agg(F.max("seq").alias("last_seq"))
+    last = dealt_anew(seq.groupBy("customer_id").agg(F.max("seq").alias("last_seq")))
     prev = seq.select(
         (F.col("seq") + 1).alias("seq"),
         F.col("customer_id").alias("prev_customer"),
@@ -337,7 +342,7 @@ def customer_order_timeline(enriched: DataFrame) -> DataFrame:
         [F.col("customer_id").asc_nulls_first(), F.col("order_value").desc()],
         out="value_seq",
     ).drop("_rows_total")
-    value_first = values.groupBy("customer_id").agg(F.min("value_seq").alias("first_value_seq"))
+    value_first = dealt_anew(values.groupBy("customer_id").agg(F.min("value_seq").alias("first_value_seq")))
     value_rank = values.join(value_first, "customer_id").select(
         "customer_id", "order_value", (F.col("value_seq") - F.col("first_value_seq") + 1).alias("customer_value_rank")
     )
@@ -349,7 +354,7 @@ def customer_order_timeline(enriched: DataFrame) -> DataFrame:
         .join(prev, "seq", "left")
         .join(nxt, "seq", "left")
         .join(value_rank, ["customer_id", "order_value"])
-        .join(products, "product_id")
+        .join(dealt_anew(products), "product_id")
         .select(
             "order_id",
             "customer_id",

@@ -10,7 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from orderlens.operators.ranking import global_ntile, global_row_number
-from orderlens.plans.customers import customer_purchase_arrays
+from orderlens.plans.customers import customer_order_timeline, customer_purchase_arrays
 from orderlens.plans.orders import enriched_orders
 from tests.conftest import data_root
 
@@ -87,3 +87,33 @@ def test_global_row_number_random(spark):
         assert sorted(got.collect()) == sorted(want.collect())
 
     check()
+
+
+def test_timeline_joins_split_a_customer_and_a_product_with_most_orders(spark):
+    """Made-up orders, nine tenths of them by one customer, and as many for one product."""
+    rows = spark.range(20_000).selectExpr(
+        "concat('o', id) AS order_id",
+        "if(id % 10 = 0, concat('c', id), 'hot') AS customer_id",
+        "if(id % 10 = 1, concat('p', id), 'hot') AS product_id",
+        "cast(id AS double) AS total_amount",
+        "date_add(date'2024-01-01', cast(id % 300 AS int)) AS order_date",
+    )
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32k",
+    }
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        timeline = customer_order_timeline(rows)
+        assert len(timeline.collect()) == 20_000
+        plan = timeline._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+    split = [line for line in plan.splitlines() if "SortMergeJoin(skew=true)" in line]
+    assert any("[customer_id" in line for line in split) and any("[product_id" in line for line in split)
