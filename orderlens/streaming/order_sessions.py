@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from orderlens.operators.cleaning import require_keys, require_positive, version_columns, version_preference
 from orderlens.plans.orders import VALID_ORDERS_SQL, VERSION_ORDER_SQL
-from orderlens.runtime import path_exists, work_path
-from orderlens.sources.tables import table_path
+from orderlens.runtime import date_files_by_name, path_exists, work_path
+from orderlens.schema import ORDER_FEED_COLUMNS
+from orderlens.sources.tables import order_feed
 from orderlens.streaming.orders import order_feed_stream
 
 DELAY = "30 days"
@@ -25,6 +26,9 @@ DELAY = "30 days"
 #: milliseconds, so with this least value rows of equal load time are never late.
 LATENESS = "1 millisecond"
 
+#: Rows per batch when a stored feed is streamed: the state holds the orders of one batch and those still open before it.
+BATCH_ROWS = 2_000_000
+
 _SESSIONS_DDL = "order_date date, quantity int, price double"
 
 
@@ -60,10 +64,24 @@ def orders_by_day(spark: SparkSession, root: str) -> DataFrame:
     return sessions.filter(F.col("order_date").isNotNull()).groupBy("order_date").agg(F.count("*").alias("orders"), revenue)
 
 
+def replay(feed: DataFrame, path: str, batch_rows: int = BATCH_ROWS) -> DataFrame:
+    """A stream of stored feed rows in the order of loaded_at, about ``batch_rows`` at a time, through files under ``path``.
+
+    A stored feed may hold rows of all times in each of its files. Taken as
+    they are, these would have to be one batch, with all orders in the state.
+    """
+    spark = feed.sparkSession
+    files = spark.sparkContext.defaultParallelism
+    batches = max(1, round(feed.count() / batch_rows))
+    # Rows of equal load time share a file, so a batch may end after any of them.
+    feed.select(*ORDER_FEED_COLUMNS).repartitionByRange(batches * files, "loaded_at").write.parquet(path)
+    return order_feed_stream(spark, path, max_files_per_trigger=max(1, -(-date_files_by_name(spark, path) // batches)))
+
+
 def run_stream_current_orders_late_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the stored feed and return the orders and revenue of each day."""
     root = work_path(spark, "order_sessions")
-    stream_order_sessions(order_feed_stream(spark, table_path(tables_dir, "order_feed")), root).awaitTermination()
+    stream_order_sessions(replay(order_feed(spark, tables_dir), f"{root}/feed"), root).awaitTermination()
     return orders_by_day(spark, root)
 
 

@@ -8,7 +8,7 @@ import os
 import pytest
 
 from orderlens.schema import ORDER_FEED_SCHEMA
-from orderlens.streaming.order_sessions import ORDER_SESSIONS_BY_DAY_SQL, orders_by_day, stream_order_sessions
+from orderlens.streaming.order_sessions import ORDER_SESSIONS_BY_DAY_SQL, orders_by_day, replay, stream_order_sessions
 from orderlens.streaming.orders import order_feed_stream
 from tests.compare import assert_same_rows, duck, rows_of_duck, rows_of_spark
 from tests.conftest import data_root
@@ -47,3 +47,15 @@ def test_gaps_of_the_delay_and_just_over_it(spark, tmp_path):
         stream_order_sessions(order_feed_stream(spark, str(tmp_path / "in")), str(tmp_path / "out")).awaitTermination()
     found = {r.order_date.day: (r.orders, r.revenue) for r in orders_by_day(spark, str(tmp_path / "out")).collect()}
     assert found == {1: (1, 16.0), 2: (2, 34.0), 3: (1, 4.0), 4: (1, 7.0)}
+
+
+def test_a_stored_feed_is_replayed_in_load_order_and_the_state_stays_small(spark, tmp_path):
+    """Made-up orders, one a day with a correction on the next, in files that each hold all times."""
+    start = dt.datetime(2023, 1, 1)
+    row = lambda day, price: (f"o{day}", "c", "p", "Ball", "Toys", 1, price, dt.date(2024, 1, 1 + day % 7), 30, "F")
+    rows = [(*row(day, 1.0 + late), start + dt.timedelta(days=day + late)) for day in range(700) for late in (0, 1)]
+    spark.createDataFrame(rows, ORDER_FEED_SCHEMA).repartition(3).write.parquet(str(tmp_path / "feed"))
+    query = stream_order_sessions(replay(spark.read.parquet(str(tmp_path / "feed")), str(tmp_path / "replay"), batch_rows=200), str(tmp_path / "out"))
+    query.awaitTermination()
+    assert {r.order_date.day: (r.orders, r.revenue) for r in orders_by_day(spark, str(tmp_path / "out")).collect()} == dict.fromkeys(range(1, 8), (100, 200.0))
+    assert max(p.stateOperators[0].numRowsTotal for p in query.recentProgress) < 350
