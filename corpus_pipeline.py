@@ -33,11 +33,12 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents without long passages that occur more than once. Characters that a cut splits go too."""
-    # The rows travel as one value, so no column of theirs can clash with those of the operator.
-    cut = without_repeats(docs.select("doc_id", "text", F.struct(*docs.columns).alias("row")), as_text=True)
+    # The other columns travel as one value, so none of them can clash with those of the operator.
+    others = F.struct(*(c for c in docs.columns if c not in ("text", "n_chars")))
+    cut = without_repeats(docs.select("doc_id", "text", others.alias("row")), as_text=True)
     text = F.when(F.col("n_spans") == 0, F.col("text")).otherwise(F.col("kept"))
     new = {"text": text, "n_chars": F.char_length(text).cast("long")}
-    return cut.select(*(new.get(c, F.col("row")[c]).alias(c) for c in docs.columns))
+    return cut.select(*(new[c].alias(c) if c in new else F.col("row")[c].alias(c) for c in docs.columns))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

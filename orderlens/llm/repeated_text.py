@@ -141,9 +141,10 @@ def _stored(df: DataFrame, name: str) -> DataFrame:
 def repeated_starts(keyed: DataFrame, text_col: str, length: int = LENGTH) -> DataFrame:
     """``__key`` and ``__ranges`` (first, last) of the places where repeated strings start, for texts with a ``__key``.
 
-    The texts are shuffled once, by key, for all steps that read them again.
+    The texts are shuffled once, by key, for all steps that read them again, a
+    later join of the caller by ``__key`` included. For that all of them take
+    the same columns, so ``keyed`` should have few others.
     """
-    keyed = keyed.select("__key", text_col)
     phrases = _phrases(keyed.select(F.col("__key").alias("key"), F.col(text_col).alias("text")), length)
     seen = phrases.groupBy("trigger").agg(F.count("*").alias("n"), (F.min("phrase") != F.max("phrase")).alias("mixed"))
     shared = _stored(phrases.join(seen.filter("n > 1").select("trigger", "mixed"), "trigger"), "phrases")

@@ -60,6 +60,20 @@ def test_repeated_text_equals_brute_force(docs):
     assert {r.doc_id: bytes(r.kept) for r in repeated_text.without_repeats(docs).collect()} == expected
 
 
+def test_repeated_text_shuffles_the_texts_once(spark, docs):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = repeated_text.without_repeats(docs.select("doc_id", "text"))
+        found.collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    plan = found._jdf.queryExecution().executedPlan().executedPlan().toString()
+    sent = re.findall(r"Exchange hashpartitioning\(__key#.*\n.*Project (\[.*\btext#.*)", plan)
+    # Spark sends rows once for several joins only if all of them take the same columns.
+    assert len({re.sub(r"#\d+L?", "", columns) for columns in sent}) == 1
+
+
 def test_near_duplicates_equal_brute_force(docs):
     rows = docs.collect()
     prints = {r.doc_id: simhash.fingerprint((r.text or "").encode()) % 2**64 for r in rows}
