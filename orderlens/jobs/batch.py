@@ -38,7 +38,7 @@ log = logging.getLogger(__name__)
 def _publish(mart: DataFrame, name: str, partition_column: str, base: str) -> DataFrame:
     """Export a mart and store it partitioned; return the export, which also tells empty partition values from nulls."""
     stored = export_formats(mart, base, name)
-    write_parquet(stored, f"{base}/marts/{name}", partition_by=[partition_column])
+    write_parquet(stored, f"{base}/marts/{name}", partition_by=[partition_column], gather=False)
     return stored
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderlens.operators.cleaning import dedup_stored_rows
 from orderlens.plans.orders import enriched_orders
 from orderlens.plans.products import category_gold, silver_orders
 from orderlens.runtime import work_path
@@ -27,7 +28,8 @@ def build_silver_and_gold(bronze: DataFrame, base_path: str) -> DataFrame:
     """Write silver (partitioned by category) from stored bronze, then gold from silver; return gold."""
     spark = bronze.sparkSession
     base = base_path.rstrip("/")
-    write_parquet(silver_orders(bronze), f"{base}/silver", partition_by=["category"])
+    # Categories are few, so each task writes its own files of them instead of sending every order to its category.
+    write_parquet(silver_orders(bronze, dedup_stored_rows), f"{base}/silver", partition_by=["category"], gather=False)
     # Giving the schema keeps category as text; partition values are not re-inferred.
     # Folder names cannot tell an empty value from null, and silver has no nulls.
     silver = spark.read.schema(bronze.schema).parquet(f"{base}/silver").select(*bronze.columns).fillna("", ["category"])

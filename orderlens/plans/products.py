@@ -7,10 +7,14 @@ only, whose number is bounded by the catalog.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.expressions import age_band
+from orderlens.operators.cleaning import dedup_rows, drop_incomplete_rows
+from orderlens.operators.distinct import with_distinct_count
 from orderlens.operators.ranking import global_rank, percent_rank_of, top_k
 from orderlens.plans.orders import ENRICHED_ORDERS_SQL, enriched_orders
 
@@ -27,13 +31,13 @@ PERCENTILES = (0.5, 0.95, 0.99)
 
 def product_totals(enriched: DataFrame) -> DataFrame:
     """Per (product_id, product_name, category): orders, units, revenue, mean price, buyers."""
-    return enriched.groupBy(*PRODUCT_GROUP).agg(
+    totals = enriched.groupBy(*PRODUCT_GROUP).agg(
         F.count(F.lit(1)).alias("total_orders"),
         F.sum("quantity").alias("total_quantity_sold"),
         F.sum("total_amount").alias("total_revenue"),
         F.avg("price").alias("avg_price"),
-        F.count_distinct("customer_id").alias("unique_customers"),
     )
+    return with_distinct_count(totals, enriched, PRODUCT_GROUP, "customer_id", "unique_customers")
 
 
 def rank_in_category(totals: DataFrame) -> DataFrame:
@@ -116,9 +120,9 @@ def business_summary(enriched: DataFrame) -> DataFrame:
     )
 
 
-def silver_orders(enriched: DataFrame) -> DataFrame:
+def silver_orders(enriched: DataFrame, dedup: Callable[[DataFrame], DataFrame] = dedup_rows) -> DataFrame:
     """Complete, de-duplicated rows: no null or NaN in any column, each identical row once."""
-    return enriched.dropna(how="any").distinct()
+    return dedup(drop_incomplete_rows(enriched))
 
 
 def category_gold(silver: DataFrame) -> DataFrame:

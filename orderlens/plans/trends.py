@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.expressions import growth_pct
+from orderlens.operators.distinct import with_distinct_count
 from orderlens.plans.orders import ENRICHED_ORDERS_SQL, enriched_orders
 
 # The as-of date for trailing-period filters.
@@ -35,15 +36,11 @@ def trailing_period(df: DataFrame, as_of: dt.date | None = None, period: str = "
 
 def daily_totals(enriched: DataFrame) -> DataFrame:
     """One row per order_date with orders: rows, revenue, distinct buyers."""
-    return (
-        enriched.filter(F.col("order_date").isNotNull())
-        .groupBy("order_date")
-        .agg(
-            F.count(F.lit(1)).alias("daily_orders"),
-            F.sum("total_amount").alias("daily_revenue"),
-            F.count_distinct("customer_id").alias("daily_unique_customers"),
-        )
+    dated = enriched.filter(F.col("order_date").isNotNull())
+    totals = dated.groupBy("order_date").agg(
+        F.count(F.lit(1)).alias("daily_orders"), F.sum("total_amount").alias("daily_revenue")
     )
+    return with_distinct_count(totals, dated, ["order_date"], "customer_id", "daily_unique_customers")
 
 
 def _by_date() -> Window:
