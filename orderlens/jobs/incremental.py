@@ -21,13 +21,14 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.operators.cleaning import clean_orders
+from orderlens.operators.cleaning import clean_orders, version_preference
 from orderlens.plans.customers import CUSTOMER_GROUP, customer_metrics
 from orderlens.plans.orders import CLEAN_ORDERS_SQL
 from orderlens.plans.products import PRODUCT_GROUP, product_totals, rank_in_category
 from orderlens.plans.trends import daily_totals, with_moving_averages
 from orderlens.runtime import path_exists, remove_folder, work_path
 from orderlens.schema import ORDER_FEED_COLUMNS
+from orderlens.sinks.writers import write_parquet
 from orderlens.sources.tables import order_feed
 from orderlens.streaming.orders import current_orders, merge_folder, merge_orders, stored_near
 
@@ -49,14 +50,24 @@ MARTS = {
 }
 
 
-def changed_orders(batch: DataFrame, root: str) -> DataFrame:
-    """Orders that the batch adds or changes: ``order_id``, and the row ``before`` (null if new) and ``after``."""
+def known_orders(batch: DataFrame, root: str) -> DataFrame:
+    """The order_id of each order of the batch that is already stored."""
     arrived = clean_orders(batch)
-    stored = stored_near(arrived, root)
-    newest = clean_orders(arrived.unionByName(stored))
-    row = F.struct(*ORDER_FEED_COLUMNS)
-    both = newest.select("order_id", row.alias("after")).join(stored.select("order_id", row.alias("before")), "order_id", "left")
-    return both.filter(~F.col("before").eqNullSafe(F.col("after")))
+    return stored_near(arrived, root).select("order_id").join(arrived.select("order_id"), "order_id")
+
+
+def changed_orders(batch: DataFrame, known: DataFrame, root: str) -> DataFrame:
+    """Orders that the batch adds or changes: ``order_id``, and the row ``before`` (null if new) and ``after``.
+
+    ``known`` holds the result of :func:`known_orders`, stored: so Spark sees
+    its size, and if it is small, looks up the old rows without a shuffle of all stored orders.
+    """
+    arrived, row = clean_orders(batch), F.struct(*ORDER_FEED_COLUMNS)
+    stored = stored_near(arrived, root).join(known, "order_id", "left_semi")
+    new = arrived.select("order_id", row.alias("after"), version_preference().alias("new"))
+    old = stored.select("order_id", row.alias("before"), version_preference().alias("old"))
+    preferred = F.col("before").isNull() | (F.col("new") < F.col("old"))
+    return new.join(old, "order_id", "left").filter(preferred).select("order_id", "after", "before")
 
 
 def _same_group(a: DataFrame, b: DataFrame, group: Sequence[str]) -> Column:
@@ -100,18 +111,20 @@ def load_orders(batch: DataFrame, load: str, root: str) -> DataFrame:
 
     def stored_once(path: str, rows: Callable[[], DataFrame]) -> DataFrame:
         if not path_exists(spark, f"{path}/_SUCCESS"):
-            rows().write.mode("overwrite").parquet(path)
+            write_parquet(rows(), path)
         return spark.read.parquet(path)
 
-    changes = stored_once(f"{work}/changes", lambda: changed_orders(batch, root))
-    merge_orders(batch, name, root)
+    known = stored_once(f"{work}/known", lambda: known_orders(batch, root))
+    changes = stored_once(f"{work}/changes", lambda: changed_orders(batch, known, root))
+    replaced = stored_once(f"{work}/replaced", lambda: changes.filter("before IS NOT NULL").select("order_id"))
+    merge_orders(changes.select("after.*"), name, root, replaced)
     orders, marts = current_orders(spark, root), {}
     old = {m: spark.read.parquet(f"{root}/{m}") if path_exists(spark, f"{root}/{m}/_SUCCESS") else None for m in MARTS}
     for m, mart in MARTS.items():
         marts[m] = stored_once(f"{work}/{m}", lambda: refreshed(mart, old[m], changes, orders))
     stored_once(report, lambda: restated_days(changes, old["daily_metrics"], marts["daily_metrics"]))
     for m, rows in marts.items():
-        rows.write.mode("overwrite").parquet(f"{root}/{m}")
+        write_parquet(rows, f"{root}/{m}")
     spark.range(0).write.mode("overwrite").parquet(f"{root}/restated/{name}/finished")
     if new:
         for made in (work, merge_folder(root, name)):

@@ -54,7 +54,7 @@ def _id_block() -> Column:
 
 def _replace_blocks(rows: DataFrame, path: str) -> None:
     """Write rows in place of the blocks they belong to; other blocks stay."""
-    rows.hint("rebalance", _BLOCK).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(_BLOCK).parquet(path)
+    rows.hint("rebalance", _BLOCK).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(_BLOCK).parquet(path, compression="zstd")
 
 
 def merge_folder(root: str, batch_id: int | str) -> str:
@@ -66,24 +66,32 @@ def stored_near(arrived: DataFrame, root: str) -> DataFrame:
     """The stored orders in the blocks of the arrived ones: all that share an order_id with them, and their neighbours."""
     spark, orders = arrived.sparkSession, f"{root}/orders"
     if not path_exists(spark, orders):
-        return spark.createDataFrame([], ORDER_FEED_SCHEMA)
+        # Known to be empty when the query is planned, so merging with it needs no shuffle.
+        return arrived.select(*ORDER_FEED_COLUMNS).limit(0)
     # At most MAX_BLOCKS numbers; as literals they prune the folders that are read.
     touched = [r[0] for r in arrived.select(_id_block()).distinct().collect()]
     stored = spark.read.schema(f"{_ORDER_DDL}, {_BLOCK} int").parquet(orders)
     return stored.filter(F.col(_BLOCK).isin(touched)).select(*ORDER_FEED_COLUMNS)
 
 
-def merge_orders(batch: DataFrame, batch_id: int | str, root: str) -> None:
+def merge_orders(batch: DataFrame, batch_id: int | str, root: str, replaced: DataFrame | None = None) -> None:
     """Merge raw order rows into the current orders and category totals under ``root``.
 
-    Merging a batch again under the same id changes nothing.
+    Merging a batch again under the same id changes nothing. ``replaced`` is
+    given with rows that are clean, one per order, and already found to be the
+    preferred versions: it holds the order_id of each stored order whose place
+    they take. If these are few, Spark sends them to the stored orders instead
+    of shuffling those.
     """
     spark, orders = batch.sparkSession, f"{root}/orders"
     merged = merge_folder(root, batch_id)
     if not path_exists(spark, f"{merged}/_SUCCESS"):
-        arrived = clean_orders(batch)
-        newest = clean_orders(arrived.unionByName(stored_near(arrived, root)))
-        newest.withColumn(_BLOCK, _id_block()).write.mode("overwrite").parquet(merged)
+        if replaced is None:
+            arrived = clean_orders(batch)
+            current = clean_orders(arrived.unionByName(stored_near(arrived, root)))
+        else:
+            current = batch.unionByName(stored_near(batch, root).join(replaced, "order_id", "left_anti"))
+        current.withColumn(_BLOCK, _id_block()).write.mode("overwrite").parquet(merged, compression="zstd")
     rows = spark.read.schema(f"{_ORDER_DDL}, {_BLOCK} int").parquet(merged)
     _replace_blocks(rows, orders)
     revenue = F.sum(F.col("quantity") * F.col("price")).alias("revenue")
