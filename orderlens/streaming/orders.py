@@ -54,7 +54,7 @@ def _id_block() -> Column:
 
 def _replace_blocks(rows: DataFrame, path: str) -> None:
     """Write rows in place of the blocks they belong to; other blocks stay."""
-    rows.hint("rebalance", _BLOCK).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(_BLOCK).parquet(path, compression="zstd")
+    rows.hint("rebalance", _BLOCK).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(_BLOCK).parquet(path)
 
 
 def merge_folder(root: str, batch_id: int | str) -> str:
@@ -91,7 +91,7 @@ def merge_orders(batch: DataFrame, batch_id: int | str, root: str, replaced: Dat
             current = clean_orders(arrived.unionByName(stored_near(arrived, root)))
         else:
             current = batch.unionByName(stored_near(batch, root).join(replaced, "order_id", "left_anti"))
-        current.withColumn(_BLOCK, _id_block()).write.mode("overwrite").parquet(merged, compression="zstd")
+        current.withColumn(_BLOCK, _id_block()).write.mode("overwrite").parquet(merged)
     rows = spark.read.schema(f"{_ORDER_DDL}, {_BLOCK} int").parquet(merged)
     _replace_blocks(rows, orders)
     revenue = F.sum(F.col("quantity") * F.col("price")).alias("revenue")
