@@ -28,6 +28,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -42,6 +43,8 @@ TRIGGER_TEXT = 64
 GRAM = 16
 #: Neighbouring strings per block, counted from the trigger.
 BLOCK = 32
+#: Bytes of text worked on at a time: the arrays made for them stay in the processor's cache.
+CHUNK = 1 << 16
 PLACE = np.uint64((1 << 28) - 1)
 
 
@@ -49,13 +52,13 @@ def triggers(data: np.ndarray, hashes: SpanHashes, length: int) -> np.ndarray:
     """For every string start the place of its trigger, the first smallest hash of ``GRAM`` bytes."""
     n, width = len(data) - length + 1, length - TRIGGER_TEXT + 1
     at = np.arange(len(data) - GRAM + 1)
-    least = (hashes.of(at, at + GRAM) & ~PLACE) | (at.astype(np.uint64) & PLACE)
+    least = (hashes.of(slice(len(at)), slice(GRAM, None)) & ~PLACE) | (at.view(np.uint64) & PLACE)
     span = 1
     while 2 * span <= width:
         least = np.minimum(least[:-span], least[span:])
         span *= 2
     least = np.minimum(least[:n], least[width - span : width - span + n])
-    return at[:n] + ((least - at[:n].astype(np.uint64)) & PLACE).astype(np.int64)
+    return at[:n] + ((least - at[:n].view(np.uint64)) & PLACE).view(np.int64)
 
 
 def parse(data: np.ndarray, offsets: np.ndarray, hashes: SpanHashes, length: int) -> tuple[np.ndarray, ...]:
@@ -64,22 +67,24 @@ def parse(data: np.ndarray, offsets: np.ndarray, hashes: SpanHashes, length: int
         return (np.empty(0, np.int64),) * 4 + (np.empty(0, np.uint64),) * 2
     hashes.load(data)
     trigger = triggers(data, hashes, length)
-    starts = np.arange(len(trigger))
-    text = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))[: len(starts)]
-    valid = starts + length <= offsets[text + 1]
-    starts, text, trigger = starts[valid], text[valid], trigger[valid]
-    new = np.r_[True, (np.diff(trigger) != 0) | (np.diff(text) != 0)] if len(starts) else np.empty(0, bool)
-    first = np.flatnonzero(new)
-    last = np.r_[first[1:], len(starts)][: len(first)] - 1
+    new = np.r_[True, trigger[1:] != trigger[:-1], True]
+    # A phrase also ends with its text, behind the last start that leaves room for a whole string.
+    new[offsets[offsets < len(new)]] = True
+    new[np.maximum(offsets[1:] - length + 1, 0)] = True
+    bounds = np.flatnonzero(new)
+    first, last = bounds[:-1], bounds[1:] - 1
+    text = np.searchsorted(offsets, first, "right") - 1
+    valid = first + length <= offsets[text + 1]
+    text, first, last = text[valid], first[valid], last[valid]
     place = trigger[first]
-    return text[first], starts[first], starts[last], place, hashes.of(place, place + TRIGGER_TEXT), hashes.of(starts[first], starts[last] + length)
+    return text, first, last, place, hashes.of(place, place + TRIGGER_TEXT), hashes.of(first, last + length)
 
 
 def _phrases(texts: DataFrame, length: int) -> DataFrame:
     def parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = SpanHashes()
         for batch in batches:
-            for row, data, offsets in text_chunks(batch["text"]):
+            for row, data, offsets in text_chunks(batch["text"], CHUNK):
                 text, first, last, place, trigger, phrase = parse(data, offsets, hashes, length)
                 places = [(at - offsets[text]).astype(np.int32) for at in (first, last, place)]
                 columns = map(pa.array, [trigger.view(np.int64), phrase.view(np.int64), *places])
@@ -89,47 +94,67 @@ def _phrases(texts: DataFrame, length: int) -> DataFrame:
     return texts.mapInArrow(parsed, "trigger long, phrase long, first int, last int, place int, key long")
 
 
-def _blocks(first: int, last: int, place: int, length: int) -> np.ndarray:
-    """First and last start of each block of a phrase, bounds of bytes to compare, and whether they hold all of the block's strings.
+def _listed(ranges: pa.Array) -> tuple[np.ndarray, ...]:
+    """For every range in a column of lists the row that it stands in, and its fields."""
+    rows = np.repeat(np.arange(len(ranges)), pc.fill_null(pc.list_value_length(ranges), 0))
+    return rows, *(field.to_numpy().astype(np.int64) for field in ranges.flatten().flatten())
+
+
+def _spread(low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All whole numbers from ``low`` to ``high`` of every row, each with its row."""
+    n = high - low + 1
+    row = np.repeat(np.arange(len(n)), n)
+    return row, np.arange(len(row)) + (low - np.cumsum(n) + n)[row]
+
+
+def _blocks(first: np.ndarray, last: np.ndarray, place: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """Phrase, first and last start of each block, bounds of bytes to compare, and whether they hold all of the block's strings.
 
     Each block has the bytes that its strings share, which must repeat if any
     string does. A full block also has all bytes of its strings, which repeat
     only if every string does.
     """
-    near = place - BLOCK * np.arange((place - last) // BLOCK, (place - first) // BLOCK + 1)
+    phrase, number = _spread((place - last) // BLOCK, (place - first) // BLOCK)
+    near = place[phrase] - BLOCK * number
     far = near - BLOCK + 1
-    shared = np.stack([np.maximum(first, far), np.minimum(last, near), near, far + length, np.zeros_like(near)], 1)
+    first, last = first[phrase], last[phrase]
     full = (far >= first) & (near <= last)
-    return np.concatenate([shared, np.stack([far, near, far, near + length, np.ones_like(near)], 1)[full]])
+    shared = phrase, np.maximum(first, far), np.minimum(last, near), near, far + length, np.zeros_like(near)
+    whole = phrase, far, near, far, near + length, np.ones_like(near)
+    return tuple(np.r_[some, every[full]] for some, every in zip(shared, whole))
+
 
+def _strings(first: np.ndarray, last: np.ndarray, place: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    block, at = _spread(first, last)
+    return block, at, at, at, at + length, np.ones_like(at)
 
-def _strings(first: int, last: int, place: int, length: int) -> np.ndarray:
-    at = np.arange(first, last + 1)
-    return np.stack([at, at, at, at + length, np.ones_like(at)], 1)
 
+def _repeated(keyed: DataFrame, text_col: str, ranges: DataFrame, cut: Callable[..., tuple[np.ndarray, ...]], length: int) -> DataFrame:
+    """Pieces that ``cut`` makes of the given ranges and whose bytes occur at least twice among them.
 
-def _repeated(keyed: DataFrame, text_col: str, ranges: DataFrame, cut: Callable[..., np.ndarray], length: int) -> DataFrame:
-    """Pieces that ``cut`` makes of the given ranges and whose bytes occur at least twice among them; one of each kind leads."""
+    ``kind`` is 0 for pieces of which only shared bytes were compared, 2 for
+    one of each group of equal whole pieces and 1 for the others.
+    """
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = SpanHashes()
         for batch in batches:
             batch = batch.filter(batch["__ranges"].is_valid())
-            for row, data, offsets in text_chunks(batch[text_col]):
+            for row, data, offsets in text_chunks(batch[text_col], CHUNK):
                 hashes.load(data)
-                listed = batch["__ranges"].slice(row, len(offsets) - 1).to_pylist()
-                found = [np.concatenate([cut(*r.values(), length) for r in ranges]) for ranges in listed]
-                text = np.repeat(np.arange(len(found)), [len(f) for f in found])
-                found = np.concatenate(found)
-                pieces = hashes.of(found[:, 2] + offsets[text], found[:, 3] + offsets[text]).view(np.int64)
-                columns = [pa.array(pieces), *(pa.array(found[:, i].astype(np.int32)) for i in (0, 1, 4))]
+                text, *bounds = _listed(batch["__ranges"].slice(row, len(offsets) - 1))
+                piece, first, last, start, end, whole = cut(*bounds, length)
+                text = text[piece]
+                pieces = hashes.of(start + offsets[text], end + offsets[text]).view(np.int64)
+                columns = [pa.array(pieces), *(pa.array(x.astype(np.int32)) for x in (first, last, whole))]
                 yield pa.RecordBatch.from_arrays([*columns, batch["__key"].take(pa.array(row + text))], ["bytes", "first", "last", "whole", "key"])
 
     listed = ranges.groupBy("key").agg(F.collect_list(F.struct("first", "last", "place")).alias("__ranges")).withColumnRenamed("key", "__key")
     rows = keyed.join(listed, "__key", "left").mapInArrow(hashed, "bytes long, first int, last int, whole int, key long")
-    at = F.struct("key", "first", "last")
+    at = F.xxhash64("key", "first", "last")
     twice = rows.groupBy("bytes").agg(F.count("*").alias("n"), F.min(at).alias("leader")).filter("n > 1").select("bytes", "leader")
-    return rows.join(twice, "bytes").withColumn("leads", at == F.col("leader"))
+    leads = F.when(at == F.col("leader"), 2).otherwise(1)
+    return rows.join(twice, "bytes").withColumn("kind", F.when(F.col("whole") == 1, leads).otherwise(0))
 
 
 def _stored(df: DataFrame, name: str) -> DataFrame:
@@ -149,36 +174,39 @@ def repeated_starts(keyed: DataFrame, text_col: str, length: int = LENGTH) -> Da
     seen = phrases.groupBy("trigger").agg(F.count("*").alias("n"), (F.min("phrase") != F.max("phrase")).alias("mixed"))
     shared = _stored(phrases.join(seen.filter("n > 1").select("trigger", "mixed"), "trigger"), "phrases")
     mixed = shared.filter("mixed")
-    at = F.struct("key", "first", "last", "place")
-    distinct = _stored(mixed.groupBy("phrase").agg(F.count("*").alias("n"), F.min(at).alias("at")), "dictionary")
+    at = [F.first(c).alias(c) for c in ("key", "first", "last", "place")]
+    distinct = _stored(mixed.groupBy("phrase").agg(F.count("*").alias("n"), *at), "dictionary")
     whole = mixed.join(distinct.filter("n > 1").select("phrase"), "phrase", "left_semi")
-    blocks = _repeated(keyed, text_col, distinct.select("at.*"), _blocks, length)
-    leads = F.max(F.col("leads") & (F.col("whole") == 1)).alias("leads")
-    blocks = blocks.groupBy("key", "first", "last").agg(F.max("whole").alias("whole"), leads, F.lit(0).alias("place"))
-    strings = _repeated(keyed, text_col, blocks.filter("whole = 0 OR leads"), _strings, length)
-    found = [rows.select("key", "first", "last") for rows in (shared.filter("NOT mixed"), whole, blocks.filter("whole = 1"), strings)]
+    blocks = _repeated(keyed, text_col, distinct, _blocks, length)
+    # Both uses of the blocks take the same columns, so that Spark finds the blocks once.
+    blocks = blocks.groupBy("key", "first", "last").agg(F.max("kind").alias("kind"))
+    strings = _repeated(keyed, text_col, blocks.filter("kind != 1").withColumn("place", F.lit(0)), _strings, length)
+    found = [rows.select("key", "first", "last") for rows in (shared.filter("NOT mixed"), whole, blocks.filter("kind > 0"), strings)]
     found = reduce(DataFrame.unionByName, found)
     return found.groupBy(F.col("key").alias("__key")).agg(F.collect_list(F.struct("first", "last")).alias("__ranges"))
 
 
-def _cutter(as_text: bool) -> Callable[..., Column]:
+def _cutter(as_text: bool, length: int) -> Callable[..., Column]:
     """Makes a column of what is outside repeated strings, as bytes or as the whole characters in them, and the number of gaps."""
     kind = (T.StringType(), pa.string()) if as_text else (T.BinaryType(), pa.binary())
 
     @F.arrow_udf(T.StructType().add("kept", kind[0]).add("n_spans", T.IntegerType()))
-    def cut(texts: pa.Array, ranges: pa.Array, lengths: pa.Array) -> pa.Array:
-        kept, spans = [], []
-        for text, some, length in zip(texts.cast(pa.binary()).to_pylist(), ranges.to_pylist(), lengths.to_pylist()):
-            parts, end, n = [], 0, 0
-            for first, last in sorted((r["first"], r["last"]) for r in some or ()):
-                if first > end or not n:
-                    parts.append(text[end:first])
-                    n += 1
-                end = max(end, last + length)
-            rest = b"".join([*parts, (text or b"")[end:]])
-            kept.append(rest.decode("utf-8", errors="ignore") if as_text else rest)
-            spans.append(n)
-        return pa.StructArray.from_arrays([pa.array(kept, kind[1]), pa.array(spans, pa.int32())], ["kept", "n_spans"])
+    def cut(texts: pa.Array, ranges: pa.Array) -> pa.Array:
+        kept, spans = [], [np.empty(0, np.int64)]
+        for row, data, offsets in text_chunks(texts, CHUNK):
+            text, first, last = _listed(ranges.slice(row, len(offsets) - 1))
+            opened, closed = (np.bincount(at + offsets[text], minlength=len(data) + 1) for at in (first, last + length))
+            gone = np.cumsum(opened - closed)[:-1] > 0
+            begins = gone.copy()
+            begins[1:] &= ~gone[:-1]
+            starts = offsets[:-1][np.diff(offsets) > 0]
+            begins[starts] = gone[starts]
+            spans.append(np.diff(np.searchsorted(np.flatnonzero(begins), offsets)))
+            rest, ends = data[~gone].tobytes(), np.r_[0, np.cumsum(~gone)][offsets].tolist()
+            kept += [rest[start:end] for start, end in zip(ends, ends[1:])]
+        if as_text:
+            kept = [rest.decode("utf-8", errors="ignore") for rest in kept]
+        return pa.StructArray.from_arrays([pa.array(kept, kind[1]), pa.array(np.concatenate(spans).astype(np.int32))], ["kept", "n_spans"])
 
     return cut
 
@@ -196,7 +224,7 @@ def without_repeats(
         raise ValueError(f"repeated strings must have at least {TRIGGER_TEXT} bytes")
     text = F.col(text_col)
     keyed = docs.withColumn("__key", F.xxhash64(id_col, F.coalesce(text, F.lit(""))))
-    cut = keyed.join(repeated_starts(keyed, text_col, length), "__key", "left").withColumn("__cut", _cutter(as_text)(text_col, "__ranges", F.lit(length)))
+    cut = keyed.join(repeated_starts(keyed, text_col, length), "__key", "left").withColumn("__cut", _cutter(as_text, length)(text_col, "__ranges"))
     return cut.withColumns({"kept": F.col("__cut.kept"), "n_spans": F.col("__cut.n_spans")}).drop("__key", "__ranges", "__cut")
 
 

@@ -74,6 +74,30 @@ def test_repeated_text_shuffles_the_texts_once(spark, docs):
     assert len({re.sub(r"#\d+L?", "", columns) for columns in sent}) == 1
 
 
+def test_phrases_are_cut_into_blocks_all_at_once():
+    length = 200
+    phrases = np.array([[0, 0, 0], [5, 140, 141], [300, 331, 331], [400, 500, 520], [700, 763, 763]])
+    phrase, first, last, start, end, whole = repeated_text._blocks(*phrases.T, length)
+    for i, (low, high, _) in enumerate(phrases):
+        blocks = (phrase == i) & (whole == 0)
+        covered = np.concatenate([np.arange(a, b + 1) for a, b in zip(first[blocks], last[blocks])])
+        assert sorted(covered) == list(range(low, high + 1))
+    shared = whole == 0
+    assert (start[shared] >= last[shared]).all() and (end[shared] <= first[shared] + length).all()
+    assert (start[~shared] == first[~shared]).all() and (end[~shared] == last[~shared] + length).all()
+    assert {*zip(first[~shared], last[~shared])} <= {*zip(first[shared], last[shared])} and (~shared).any()
+
+
+def test_repeated_text_counts_each_removed_run(spark):
+    # Made up for the test: neighbouring rows that go whole, and runs at the start, inside and at the end of a text.
+    copied = words(5, 60)[:250]
+    texts = [copied, copied, copied + words(6, 9), words(7, 9) + copied + words(8, 9) + copied, "", None, words(9, 9)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    got = {r.doc_id: (bytes(r.kept).decode(), r.n_spans) for r in repeated_text.without_repeats(rows).collect()}
+    kept = [(t or "").replace(copied, "") for t in texts]
+    assert got == {i: (k, (t or "").count(copied)) for i, (t, k) in enumerate(zip(texts, kept))}
+
+
 def test_near_duplicates_equal_brute_force(docs):
     rows = docs.collect()
     prints = {r.doc_id: simhash.fingerprint((r.text or "").encode()) % 2**64 for r in rows}
